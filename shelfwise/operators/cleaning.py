@@ -96,47 +96,64 @@ def clean_listings(raw: DataFrame) -> DataFrame:
     return _blank_to_null(drop_rejected(typed_listings(df)))
 
 
-def triage_listings(raw: DataFrame) -> DataFrame:
-    """Distinct raw rows with their copy count ``_copies``, typed values and a ``_reason``.
+def count_copies(df: DataFrame) -> DataFrame:
+    """Distinct raw rows with their number of copies, ``_copies``."""
+    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+
+
+def triage_counted(counted: DataFrame, raw_columns, seen: str | None = None) -> DataFrame:
+    """Type distinct raw rows and say what cleaning does with them.
 
-    ``_reason`` is null for a row that survives cleaning, else ``empty``,
-    ``no_key`` or ``no_name`` (the first that applies).  Raw ``name`` and
-    ``price`` are kept as ``_raw_name`` and ``_raw_price``.
+    ``counted`` holds distinct raw rows with ``_copies``.  When ``seen``
+    names a boolean column, rows already seen in earlier input are
+    duplicates in every copy.  Adds ``_first`` (the first copy is new),
+    ``_dups`` (copies that are duplicates), ``_reason`` (null for a first
+    copy that survives cleaning, else ``empty``, ``no_key`` or ``no_name``)
+    and the raw ``_raw_name`` and ``_raw_price``.
     """
-    df = normalize_key(raw)
-    grouped = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    typed = _typed_columns(df)
+    typed = _typed_columns(counted.select(*raw_columns))
+    first = F.lit(True) if seen is None else ~F.coalesce(F.col(seen), F.lit(False))
     reason = (
         F.when(_all_null(typed.values()), "empty")
         .when(typed[KEY].isNull(), "no_key")
         .when(typed["name"].isNull(), "no_name")
     )
-    return grouped.select(
+    return counted.select(
         *[v.alias(k) for k, v in typed.items()],
         F.col("name").alias("_raw_name"),
         F.col("price").alias("_raw_price"),
-        "_copies",
-        reason.alias("_reason"),
+        first.alias("_first"),
+        F.when(first, F.col("_copies") - 1).otherwise(F.col("_copies")).alias("_dups"),
+        F.when(first, reason).alias("_reason"),
     )
 
 
+def triage_listings(raw: DataFrame) -> DataFrame:
+    """``triage_counted`` over a whole raw table: one grouping serves cleaning and quarantine."""
+    df = normalize_key(raw)
+    return triage_counted(count_copies(df), df.columns)
+
+
 def clean_from_triage(triaged: DataFrame, columns) -> DataFrame:
-    """Cleaned rows from ``triage_listings`` output: one per distinct surviving raw row."""
-    return _blank_to_null(triaged.where(F.col("_reason").isNull()).select(*columns))
+    """Cleaned rows from triaged rows: one per distinct, new, surviving raw row."""
+    kept = triaged.where(F.col("_first") & F.col("_reason").isNull())
+    return _blank_to_null(kept.select(*columns))
 
 
 def quarantine_from_triage(triaged: DataFrame) -> DataFrame:
     """Dropped raw rows with the reason, one row per dropped copy.
 
-    The first copy of a distinct raw row gets its cleaning reason, if any;
-    every further copy is a ``duplicate``.
+    A new row's first copy gets its cleaning reason, if any; every other
+    copy is a ``duplicate``.
     """
     base = [F.col(KEY), F.col("_raw_name").alias("name"), F.col("_raw_price").alias("price"), F.col("scraped_at")]
-    first = triaged.where(F.col("_reason").isNotNull()).select(*base, F.col("_reason").alias("reason"))
+    first = triaged.where(F.col("_first") & F.col("_reason").isNotNull()).select(
+        *base, F.col("_reason").alias("reason")
+    )
     copies = (
-        triaged.where(F.col("_copies") > 1)
-        .select(*base, F.explode(F.sequence(F.lit(2), F.col("_copies"))).alias("_n"))
-        .select(*base[:1], "name", "price", "scraped_at", F.lit("duplicate").alias("reason"))
+        triaged.where(F.col("_dups") > 0)
+        .select(*base, F.explode(F.sequence(F.lit(1), F.col("_dups"))).alias("_n"))
+        .select(KEY, "name", "price", "scraped_at", F.lit("duplicate").alias("reason"))
     )
     return first.unionByName(copies)
 
