@@ -528,3 +528,23 @@ def column_quality(raw: DataFrame, numeric_text=NUMERIC_TEXT) -> DataFrame:
             )
         )
     return raw.agg(*aggs).select(F.explode(F.array(*rows)).alias("_r")).select("_r.*")
+
+
+def success_percentile_in_genre(current: DataFrame) -> DataFrame:
+    """Each game's percentile rank of success within each of its allowed genres.
+
+    percentile = (games of the genre with a strictly smaller score) / (n - 1),
+    0.0 for a genre with one game; equal scores share a percentile.  See
+    ``shelfwise.operators.ranking.smaller_counts`` for how the counts are
+    computed without sending a whole genre to one task.
+    """
+    from shelfwise.operators.ranking import smaller_counts
+
+    scored = game_genres(current, "app_id", "success_metric").where(F.col("success_metric").isNotNull())
+    ranked = smaller_counts(scored, "genre", "success_metric")
+    n = F.col("_group_size")
+    return ranked.select(
+        "genre",
+        "app_id",
+        F.when(n == 1, F.lit(0.0)).otherwise(F.col("_smaller") / (n - 1)).alias("percentile"),
+    )

@@ -70,6 +70,10 @@ def top_games_per_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rep.top_games_per_genre(current_featured(spark, tables_dir))
 
 
+def success_percentile_in_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rep.success_percentile_in_genre(current_featured(spark, tables_dir))
+
+
 def top_games_overall(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rep.top_games_overall(current_featured(spark, tables_dir))
 
