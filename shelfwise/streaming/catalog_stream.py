@@ -6,9 +6,10 @@ Captures arrive as Parquet files; each micro-batch is handled in
 1. Raw rows are grouped with their copy count and a fingerprint (SHA-256
    of the whole row as JSON, nulls included).
 2. Fingerprints already stored by earlier batches mark rows as repeats.
-   The fingerprint table is partitioned by capture day, and exact copies
-   share their capture time, so a batch reads only the days it holds; late
-   captures (up to 60 days, or more) are still matched.
+   The fingerprint table is partitioned by capture month, and exact copies
+   share their capture time, so a batch reads only the months it holds
+   (about three when captures arrive up to 60 days late); late copies are
+   still matched however late they are.
 3. New rows are cleaned exactly as the batch cleaning job does; dropped
    rows go to the quarantine with their reason.
 4. Consumers receive the cleaned rows of the batch and write what they
@@ -34,6 +35,8 @@ from shelfwise.operators.cleaning import (
 from shelfwise.sources.tables import stream_listings
 
 CLEAN_COLUMNS = [f.name for f in schemas.CLEAN.fields]
+# Stored fingerprints: partition values are read as text, never inferred.
+SEEN_SCHEMA = "fingerprint string, batch_id int, capture_month string"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -95,21 +98,21 @@ class CatalogStream:
         raw = normalize_key(batch)
         cols = raw.columns
         fingerprint = F.sha2(F.to_json(F.struct(*cols), {"ignoreNullFields": "false"}), 256)
-        day_key = F.coalesce(F.to_date("scraped_at").cast("string"), F.lit("none"))
+        month_key = F.coalesce(F.date_format("scraped_at", "yyyy-MM"), F.lit("none"))
         counted = (
             raw.groupBy(*cols)
             .agg(F.count(F.lit(1)).alias("_copies"))
-            .withColumns({"fingerprint": fingerprint, "capture_day": day_key})
+            .withColumns({"fingerprint": fingerprint, "capture_month": month_key})
         )
-        seen = earlier_batches(spark, self.seen_path, batch_id)
+        seen = earlier_batches(spark, self.seen_path, batch_id, SEEN_SCHEMA)
         if seen is not None:
-            marks = seen.select("capture_day", "fingerprint").distinct().withColumn("_seen", F.lit(True))
-            counted = counted.join(marks, ["capture_day", "fingerprint"], "left")
+            marks = seen.select("capture_month", "fingerprint").distinct().withColumn("_seen", F.lit(True))
+            counted = counted.join(marks, ["capture_month", "fingerprint"], "left")
         else:
             counted = counted.withColumn("_seen", F.lit(False))
         counted = counted.persist()
         triaged = triage_counted(counted, cols, seen="_seen")
-        keys = counted.where(~F.coalesce(F.col("_seen"), F.lit(False))).select("capture_day", "fingerprint")
+        keys = counted.where(~F.coalesce(F.col("_seen"), F.lit(False))).select("capture_month", "fingerprint")
         return counted, triaged, keys
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -125,7 +128,7 @@ class CatalogStream:
                 consumer(spark, clean, batch_id)
             # Fingerprints are stored last: a batch that fails before this
             # point is re-run from scratch without seeing its own rows.
-            write_batch(keys, self.seen_path, batch_id, partition_by=["capture_day"])
+            write_batch(keys, self.seen_path, batch_id, partition_by=["capture_month"])
         finally:
             counted.unpersist()
 

@@ -17,6 +17,7 @@ def spark():
         .appName("shelfwise-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
@@ -36,6 +37,5 @@ def small_dir():
 
 @pytest.fixture(scope="session")
 def odd_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "..", "odd") if not os.path.isdir(
-        data_dir("odd")
-    ) else data_dir("odd")
+    """Small tables with nulls, repeated rows and repeated keys."""
+    return data_dir("odd")
