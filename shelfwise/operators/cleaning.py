@@ -90,9 +90,16 @@ def drop_rejected(typed: DataFrame, key: str = KEY) -> DataFrame:
     return typed.dropna(how="all").dropna(subset=[key, "name"])
 
 
-def clean_listings(raw: DataFrame) -> DataFrame:
-    """The cleaned catalog: one row per surviving raw row, typed as ``schemas.CLEAN``."""
-    df = normalize_key(raw).dropDuplicates()
+def clean_listings(raw: DataFrame, dedupe: bool = True) -> DataFrame:
+    """The cleaned catalog: one row per surviving raw row, typed as ``schemas.CLEAN``.
+
+    ``dedupe=False`` skips the removal of exact raw copies (and its
+    shuffle); statistics that copies cannot change, such as the price
+    range, can be computed from those rows.
+    """
+    df = normalize_key(raw)
+    if dedupe:
+        df = df.dropDuplicates()
     return _blank_to_null(drop_rejected(typed_listings(df)))
 
 

@@ -29,18 +29,17 @@ def min_max_scale(df: DataFrame, col: str, out: str, bounds_from: DataFrame | No
     """Rescale ``col`` to [0, 1]; null counts as 0, also for the bounds; a constant column gives 0.5.
 
     The minimum and maximum come from ``bounds_from`` (``df`` itself by
-    default) as scalar subqueries: Spark computes them once, merges the two
-    into one aggregate, and hands every task the two numbers.
+    default) as one scalar subquery: Spark computes it once and hands every
+    task the two numbers.
     """
     source = df if bounds_from is None else bounds_from
     filled = F.coalesce(F.col(col), F.lit(0.0))
-    # Each bound is referenced once, as a column, so its plan appears once.
-    bounded = df.withColumns(
-        {"_lo": source.select(F.min(filled)).scalar(), "_hi": source.select(F.max(filled)).scalar()}
-    )
-    lo, hi = F.col("_lo"), F.col("_hi")
+    # One scalar subquery returns both bounds; it is referenced once, as a column.
+    bounds = source.select(F.struct(F.min(filled).alias("lo"), F.max(filled).alias("hi"))).scalar()
+    bounded = df.withColumn("_bounds", bounds)
+    lo, hi = F.col("_bounds.lo"), F.col("_bounds.hi")
     scaled = F.when(hi == lo, F.lit(0.5)).otherwise((filled - lo) / (hi - lo))
-    return bounded.withColumn(out, scaled).drop("_lo", "_hi")
+    return bounded.withColumn(out, scaled).drop("_bounds")
 
 
 def add_row_features(df: DataFrame) -> DataFrame:

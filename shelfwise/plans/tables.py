@@ -13,7 +13,15 @@ def cleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def featured(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return engineer_features(cleaned(spark, tables_dir))
+    """Features of every cleaned row.
+
+    The price range for scaling comes from the cleaned rows before removal
+    of exact copies: copies cannot change a minimum or maximum, and the
+    range then costs a scan with partial aggregation instead of a second
+    whole-row shuffle.
+    """
+    raw = load_listings(spark, tables_dir)
+    return engineer_features(clean_listings(raw), bounds_from=clean_listings(raw, dedupe=False))
 
 
 def current(spark: SparkSession, tables_dir: str) -> DataFrame:
