@@ -20,12 +20,14 @@ SELECT c.* EXCLUDE (rn),
 FROM (
   SELECT *, row_number() OVER (PARTITION BY app_id
                                ORDER BY scraped_at DESC NULLS LAST, positive_ratings DESC NULLS LAST,
-                                        name ASC, release_date, developer, publisher) AS rn
+                                        name ASC,
+                                        release_date ASC NULLS FIRST, english ASC NULLS FIRST, developer ASC NULLS FIRST, publisher ASC NULLS FIRST, platforms ASC NULLS FIRST, required_age ASC NULLS FIRST, categories ASC NULLS FIRST, genres ASC NULLS FIRST, user_tags ASC NULLS FIRST, achievements ASC NULLS FIRST, negative_ratings ASC NULLS FIRST, average_playtime ASC NULLS FIRST, median_playtime ASC NULLS FIRST, owners ASC NULLS FIRST, price ASC NULLS FIRST) AS rn
   FROM clean
 ) c,
 (SELECT MIN(COALESCE(price, 0.0)) AS lo, MAX(COALESCE(price, 0.0)) AS hi FROM (
    SELECT price, row_number() OVER (PARTITION BY app_id
                                     ORDER BY scraped_at DESC NULLS LAST, positive_ratings DESC NULLS LAST,
-                                             name ASC, release_date, developer, publisher) AS rn
+                                             name ASC,
+                                        release_date ASC NULLS FIRST, english ASC NULLS FIRST, developer ASC NULLS FIRST, publisher ASC NULLS FIRST, platforms ASC NULLS FIRST, required_age ASC NULLS FIRST, categories ASC NULLS FIRST, genres ASC NULLS FIRST, user_tags ASC NULLS FIRST, achievements ASC NULLS FIRST, negative_ratings ASC NULLS FIRST, average_playtime ASC NULLS FIRST, median_playtime ASC NULLS FIRST, owners ASC NULLS FIRST, price ASC NULLS FIRST) AS rn
    FROM clean) WHERE rn = 1) b
 WHERE c.rn = 1
