@@ -66,7 +66,7 @@ def _typed_columns(df: DataFrame, key: str = KEY) -> dict:
 def _blank_to_null(df: DataFrame) -> DataFrame:
     return df.withColumns(
         {
-            f.name: F.when(F.col(f.name) != "", F.col(f.name))
+            f.name: F.nullif(F.col(f.name), F.lit(""))
             for f in df.schema.fields
             if isinstance(f.dataType, StringType)
         }
@@ -93,6 +93,12 @@ def drop_rejected(typed: DataFrame, key: str = KEY) -> DataFrame:
 def clean_listings(raw: DataFrame, dedupe: bool = True) -> DataFrame:
     """The cleaned catalog: one row per surviving raw row, typed as ``schemas.CLEAN``.
 
+    The plan is one filter and one projection over the deduplicated raw
+    rows.  A row with a key is never null in every column, so the key and
+    name checks also drop the empty rows.  Keeping the expressions in a
+    single projection (rather than a chain of aliasing projections) keeps
+    Catalyst's constraint inference small when callers filter the result.
+
     ``dedupe=False`` skips the removal of exact raw copies (and its
     shuffle); statistics that copies cannot change, such as the price
     range, can be computed from those rows.
@@ -100,7 +106,11 @@ def clean_listings(raw: DataFrame, dedupe: bool = True) -> DataFrame:
     df = normalize_key(raw)
     if dedupe:
         df = df.dropDuplicates()
-    return _blank_to_null(drop_rejected(typed_listings(df)))
+    typed = _typed_columns(df)
+    kept = df.where(F.col(KEY).isNotNull() & typed["name"].isNotNull())
+    parsed = {"price", *schemas.DOUBLE_MEASURES, *schemas.LONG_MEASURES}
+    strings = {f.name for f in df.schema.fields if isinstance(f.dataType, StringType) and f.name not in parsed}
+    return kept.select(*[(F.nullif(v, F.lit("")) if k in strings else v).alias(k) for k, v in typed.items()])
 
 
 def count_copies(df: DataFrame) -> DataFrame:

@@ -145,3 +145,21 @@ def genre_flags_long(clean: DataFrame, tags, col: str = "genres") -> DataFrame:
     return rows.select("app_id", "scraped_at", F.explode(pairs).alias("_p")).select(
         "app_id", "scraped_at", "_p.tag", "_p.flag"
     )
+
+
+def refresh_features(previous: DataFrame, current: DataFrame, changed_keys: DataFrame, key: str = "app_id") -> DataFrame:
+    """Features of ``current`` reusing ``previous`` for games that did not change.
+
+    ``previous`` is the feature table before the refresh, ``current`` the
+    merged current catalog and ``changed_keys`` the keys touched by the new
+    captures.  Row features are recomputed only for changed games; the
+    scaled price depends on the whole table's price range, so it is
+    recomputed for every row, which is a projection with one scalar
+    subquery.  The result equals ``engineer_features(current)``.  Pass tables read from
+    storage (see ``plans.catalog.refresh_current_tables``): built on long
+    lineages, the plan grows too large for the optimizer to handle quickly.
+    """
+    kept = previous.join(changed_keys, key, "left_anti").select(*[c for c in FEATURE_COLUMNS if c != "price_scaled"])
+    fresh = add_row_features(current.join(changed_keys, key, "left_semi")).select(*kept.columns)
+    rows = kept.unionByName(fresh)
+    return min_max_scale(rows, "price", "price_scaled", bounds_from=current).select(*FEATURE_COLUMNS)

@@ -76,3 +76,37 @@ def upsert_current_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 def refresh_features_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Features of the current catalog, equal to a full rebuild."""
     return current_featured(spark, tables_dir)
+
+
+def refresh_current_tables(spark: SparkSession, state_dir: str, new_clean: DataFrame, version: int) -> dict:
+    """Merge cleaned captures into the stored current catalog and refresh its feature table.
+
+    ``state_dir`` holds ``current/version=N`` and ``features/version=N``.
+    Version ``version`` is built from version ``version - 1`` (or from
+    nothing when it is 0): only games in ``new_clean`` are merged and have
+    their row features recomputed; the scaled price is recomputed for all
+    rows, since the price range may move.  The batch and every result are
+    stored and read back, so each step starts from a short plan, and a
+    re-run of the same version rewrites the same folders.
+    """
+    from shelfwise.operators.current import current_catalog, merge_captures
+
+    cur_path, feat_path, batch_path = f"{state_dir}/current", f"{state_dir}/features", f"{state_dir}/batches"
+    new_clean.select(*[f.name for f in schemas.CLEAN.fields]).write.mode("overwrite").parquet(
+        f"{batch_path}/version={version}"
+    )
+    batch = spark.read.schema(schemas.CLEAN).parquet(f"{batch_path}/version={version}")
+    if version == 0:
+        current = current_catalog(batch)
+        current.write.mode("overwrite").parquet(f"{cur_path}/version=0")
+        stored = spark.read.schema(schemas.CLEAN).parquet(f"{cur_path}/version=0")
+        feat.engineer_features(stored).write.mode("overwrite").parquet(f"{feat_path}/version=0")
+    else:
+        before = spark.read.schema(schemas.CLEAN).parquet(f"{cur_path}/version={version - 1}")
+        merged = merge_captures(before, batch)
+        merged.write.mode("overwrite").parquet(f"{cur_path}/version={version}")
+        stored = spark.read.schema(schemas.CLEAN).parquet(f"{cur_path}/version={version}")
+        previous = spark.read.schema(schemas.FEATURES).parquet(f"{feat_path}/version={version - 1}")
+        keys = batch.select("app_id").distinct()
+        feat.refresh_features(previous, stored, keys).write.mode("overwrite").parquet(f"{feat_path}/version={version}")
+    return {"current": f"{cur_path}/version={version}", "features": f"{feat_path}/version={version}"}

@@ -92,3 +92,22 @@ def test_cleaning_laws_on_odd_rows(spark, odd_dir):
     clean = clean_listings(raw)
     assert clean.where(F.col("app_id").isNull()).count() == 0
     assert clean.count() + quarantine_listings(raw).count() == raw.count()
+
+
+def test_incremental_refresh_equals_full_rebuild(spark, small_dir):
+    import tempfile
+
+    from shelfwise.operators.features import engineer_features
+    from shelfwise.plans.catalog import refresh_current_tables
+    from shelfwise.sources.tables import load_listings
+
+    clean = clean_listings(load_listings(spark, small_dir))
+    cut = datetime.datetime(2026, 1, 1)
+    old = clean.where(F.col("scraped_at") < cut)
+    new = clean.where(~(F.col("scraped_at") < cut) | F.col("scraped_at").isNull())
+    state = tempfile.mkdtemp(prefix="refresh-test-")
+    refresh_current_tables(spark, state, old, 0)
+    paths = refresh_current_tables(spark, state, new, 1)
+    refreshed = spark.read.schema(schemas.FEATURES).parquet(paths["features"])
+    full = engineer_features(current_catalog(clean))
+    assert sorted(tuple(r) for r in refreshed.collect()) == sorted(tuple(r) for r in full.collect())
