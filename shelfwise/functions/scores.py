@@ -36,8 +36,9 @@ def owners_midpoint(c="owners") -> Column:
     otherwise (null, ``unknown``, a single piece, a signed or fractional
     bound, a bound beyond 64 bits) it is 0.
     """
-    pieces = F.split(F.regexp_replace(_col(c), ",", ""), "-")
-    low, high = F.get(pieces, 0), F.get(pieces, 1)
+    # Literal replace and split_part: no regular expression per row.
+    text = F.replace(_col(c), F.lit(","), F.lit(""))
+    low, high = F.split_part(text, F.lit("-"), F.lit(1)), F.split_part(text, F.lit("-"), F.lit(2))
     low_n = F.when(low.rlike(DIGITS), low.try_cast("decimal(20,0)"))
     high_n = F.when(high.rlike(DIGITS), high.try_cast("decimal(20,0)"))
     mid = F.floor((low_n + high_n) / 2).try_cast("bigint")

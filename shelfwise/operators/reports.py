@@ -31,19 +31,27 @@ MEASURES = (
 # ---------------------------------------------------------------- report jobs
 
 
-def tier_success(features: DataFrame) -> DataFrame:
-    """Mean success per stored price tier over valid tiers and valid scores.
+def valid_tier_rows(features: DataFrame) -> DataFrame:
+    """Rows with a valid stored tier and a valid score (the first report job's input).
 
     A tier is valid unless, trimmed, it is null, ``""`` or ``"0"``; a score
-    is valid when it is a finite, non-negative number.  Ordered by tier.
+    is valid when it is a finite, non-negative number.
     """
     tier = F.trim(F.col("price_tier"))
     s = F.col("success_metric")
-    kept = features.where(
-        tier.isNotNull() & ~tier.isin("", "0") & s.isNotNull() & ~F.isnan(s) & (s >= 0) & (s < float("inf"))
-    )
+    # sqrt(s) < inf holds exactly for finite s >= 0: a negative or NaN score
+    # gives NaN, infinity stays infinite, null stays null.  One reference to
+    # the score keeps the predicate small when Spark pushes it below the
+    # deduplication, where the score's parsing is inlined per reference.
+    return features.where(~F.coalesce(tier, F.lit("")).isin("", "0") & (F.sqrt(s) < float("inf")))
+
+
+def tier_success(features: DataFrame) -> DataFrame:
+    """Mean success per stored price tier over valid tiers and valid scores, ordered by tier."""
+    s = F.col("success_metric")
     return (
-        kept.groupBy("price_tier")
+        valid_tier_rows(features)
+        .groupBy("price_tier")
         .agg(F.avg(s).alias("avg_success"), F.count(F.lit(1)).alias("row_count"))
         .orderBy("price_tier")
     )

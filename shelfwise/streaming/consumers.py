@@ -14,6 +14,7 @@ from shelfwise.functions.tags import ALLOWED_GENRES, split_tags
 from shelfwise.operators.correlations import complete
 from shelfwise.operators.current import latest_per_key
 from shelfwise.operators.features import add_row_features
+from shelfwise.operators.reports import valid_tier_rows
 from shelfwise.streaming.catalog_stream import CLEAN_COLUMNS, path_exists, write_batch
 
 GENRE_MEASURES = ("success_metric", "average_playtime", "positive_ratings", "price")
@@ -27,12 +28,10 @@ class TierSuccess:
         self.table = f"{out_dir}/tier_table"
 
     def __call__(self, spark: SparkSession, clean: DataFrame, batch_id: int) -> None:
-        feats = add_row_features(clean)
-        tier, s = F.trim(F.col("price_tier")), F.col("success_metric")
-        kept = feats.where(
-            tier.isNotNull() & ~tier.isin("", "0") & s.isNotNull() & ~F.isnan(s) & (s >= 0) & (s < float("inf"))
+        kept = valid_tier_rows(add_row_features(clean))
+        part = kept.groupBy("price_tier").agg(
+            F.sum("success_metric").alias("score_sum"), F.count(F.lit(1)).alias("row_count")
         )
-        part = kept.groupBy("price_tier").agg(F.sum(s).alias("score_sum"), F.count(F.lit(1)).alias("row_count"))
         write_batch(part, self.partials, batch_id)
         # Emit the updated table after every batch.
         self.result(spark, batch_id + 1).write.mode("overwrite").parquet(self.table)
