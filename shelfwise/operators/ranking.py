@@ -52,3 +52,37 @@ def smaller_counts(df: DataFrame, group: str, value: str, partitions: int | None
         .withColumn("_smaller", F.col("_local_smaller") + F.col("_offset"))
         .drop("_part", "_local_smaller", "_local_rows", "_offset")
     )
+
+
+def previous_in_group(df: DataFrame, group: str, order: str, cols, partitions: int | None = None) -> DataFrame:
+    """``df`` with ``_has_prev`` and ``_prev_<c>``: the previous row's values within ``group`` by ``order``.
+
+    Rows are range-partitioned on (group, order), so a hot group spans
+    several partitions in order.  ``lag`` runs within each (partition,
+    group); the first row of a partition takes its predecessor from the
+    last row of the nearest earlier non-empty partition, when that row is
+    of the same group.  Those last rows form a table with one row per
+    partition, so broadcasting it is bounded by the partition count, not
+    by the data.  ``order`` must not repeat within a group.
+    """
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    cols = list(cols)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, group, order).withColumn("_part", F.spark_partition_id()).checkpoint()
+    local = Window.partitionBy("_part", group).orderBy(order)
+    with_local = ranged.withColumns(
+        {"_local_n": F.row_number().over(local), **{f"_lag_{c}": F.lag(c).over(local) for c in cols}}
+    )
+    last_rows = ranged.groupBy("_part").agg(
+        F.max(F.struct(F.col(group).alias("g"), F.col(order).alias("o"), *[F.col(c) for c in cols])).alias("_last")
+    )
+    # One row per non-empty partition: a window over it is bounded by the partition count.
+    carry = last_rows.select("_part", F.lag("_last").over(Window.orderBy("_part")).alias("_carry"))
+    joined = with_local.join(F.broadcast(carry), "_part", "left")
+    carried = (F.col("_local_n") == 1) & F.coalesce(F.col("_carry.g") == F.col(group), F.lit(False))
+    out = joined.withColumn("_has_prev", (F.col("_local_n") > 1) | carried)
+    out = out.withColumns(
+        {f"_prev_{c}": F.when(F.col("_local_n") > 1, F.col(f"_lag_{c}")).when(carried, F.col(f"_carry.{c}")) for c in cols}
+    )
+    return out.drop("_part", "_local_n", "_carry", *[f"_lag_{c}" for c in cols])

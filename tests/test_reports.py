@@ -112,3 +112,15 @@ def test_percentile_rank_brute_force(spark):
     for g, a, s in rows:
         same = [x for gg, _, x in rows if gg == g]
         assert got[(g, a)] == (sum(1 for x in same if x < s), len(same))
+
+
+def test_previous_in_group_brute_force(spark):
+    from shelfwise.operators.ranking import previous_in_group
+
+    # Made-up capture times: one hot group spread over many partitions, small groups, one single row.
+    rows = [("hot", t, float(t % 5)) for t in range(300)] + [("a", 1, 1.0), ("a", 2, None), ("b", 7, 3.0)]
+    df = spark.createDataFrame(rows, "g string, t long, v double")
+    got = {(r.g, r.t): (r._has_prev, r._prev_v) for r in previous_in_group(df, "g", "t", ["v"], 7).collect()}
+    for g, t, _ in rows:
+        earlier = sorted((tt, vv) for gg, tt, vv in rows if gg == g and tt < t)
+        assert got[(g, t)] == ((True, earlier[-1][1]) if earlier else (False, None))
