@@ -90,7 +90,7 @@ def drop_rejected(typed: DataFrame, key: str = KEY) -> DataFrame:
     return typed.dropna(how="all").dropna(subset=[key, "name"])
 
 
-def clean_listings(raw: DataFrame, dedupe: bool = True) -> DataFrame:
+def clean_listings(raw: DataFrame, dedupe: bool = True, dedupe_after_trim: bool = False) -> DataFrame:
     """The cleaned catalog: one row per surviving raw row, typed as ``schemas.CLEAN``.
 
     The plan is one filter and one projection over the deduplicated raw
@@ -101,9 +101,13 @@ def clean_listings(raw: DataFrame, dedupe: bool = True) -> DataFrame:
 
     ``dedupe=False`` skips the removal of exact raw copies (and its
     shuffle); statistics that copies cannot change, such as the price
-    range, can be computed from those rows.
+    range, can be computed from those rows.  ``dedupe_after_trim=True``
+    removes copies after trimming and parsing instead, so copies that
+    differ only by padding collapse too.
     """
     df = normalize_key(raw)
+    if dedupe and dedupe_after_trim:
+        return clean_listings(raw, dedupe=False).dropDuplicates()
     if dedupe:
         df = df.dropDuplicates()
     typed = _typed_columns(df)

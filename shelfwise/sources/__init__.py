@@ -1,6 +1,7 @@
 """Readers of the stored tables and the file formats at the edges."""
 
 from shelfwise.sources.files import (
+    drop_vector_columns,
     read_csv,
     read_json_documents,
     write_csv,
@@ -10,6 +11,8 @@ from shelfwise.sources.files import (
 from shelfwise.sources.report_lines import (
     parse_keyed_metrics,
     parse_labelled_values,
+    read_keyed_metrics,
+    read_labelled_values,
 )
 from shelfwise.sources.tables import (
     load_listings,
@@ -19,12 +22,15 @@ from shelfwise.sources.tables import (
 )
 
 __all__ = [
+    "drop_vector_columns",
     "load_listings",
     "load_report_lines",
     "load_requirements",
     "parse_keyed_metrics",
     "parse_labelled_values",
     "read_csv",
+    "read_keyed_metrics",
+    "read_labelled_values",
     "read_json_documents",
     "table_path",
     "write_csv",

@@ -57,3 +57,15 @@ def parse_labelled_values(lines: DataFrame, line_col: str = "line") -> DataFrame
             "accepted": ok,
         }
     )
+
+
+def read_keyed_metrics(spark, path: str, key: str, metrics) -> "DataFrame":
+    """Read ``KEY<TAB>v1,...,vn`` text files; every line is kept, with ``accepted``."""
+    lines = spark.read.text(path).withColumnRenamed("value", "line")
+    return parse_keyed_metrics(lines, key, metrics)
+
+
+def read_labelled_values(spark, path: str) -> "DataFrame":
+    """Read ``label: value`` text files; every line is kept, with ``accepted``."""
+    lines = spark.read.text(path).withColumnRenamed("value", "line")
+    return parse_labelled_values(lines)

@@ -111,3 +111,24 @@ def test_incremental_refresh_equals_full_rebuild(spark, small_dir):
     refreshed = spark.read.schema(schemas.FEATURES).parquet(paths["features"])
     full = engineer_features(current_catalog(clean))
     assert sorted(tuple(r) for r in refreshed.collect()) == sorted(tuple(r) for r in full.collect())
+
+
+def test_dedupe_after_trim_collapses_padded_copies(spark):
+    df = raw_rows(spark, [
+        {"appid": 1, "name": "a", "scraped_at": T0},
+        {"appid": 1, "name": " a ", "scraped_at": T0},
+    ])
+    assert clean_listings(df).count() == 2
+    assert clean_listings(df, dedupe_after_trim=True).count() == 1
+
+
+def test_text_readers_keep_every_line(spark, tmp_path):
+    from shelfwise.sources.report_lines import read_keyed_metrics, read_labelled_values
+
+    # Made-up result files with one malformed line each.
+    (tmp_path / "tier.txt").write_text("Free\t1.50\nHigh\n")
+    (tmp_path / "corr.txt").write_text("Correlation between A and Success: 0.5\t\nbroken\n")
+    tiers = read_keyed_metrics(spark, str(tmp_path / "tier.txt"), "key", ["value"]).collect()
+    corr = read_labelled_values(spark, str(tmp_path / "corr.txt")).collect()
+    assert sorted(r.accepted for r in tiers) == [False, True]
+    assert sorted(r.accepted for r in corr) == [False, True]
