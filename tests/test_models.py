@@ -52,3 +52,40 @@ def test_forest_repeats_and_meets_laws(spark):
     assert a.accuracy >= max(free, 1 - free) - 0.01
     assert a.auroc >= 0.6
     assert all(0 <= v <= 1 for v in (a.accuracy, a.weighted_f1, a.positive_f1, a.auroc))
+
+
+def sf001():
+    import os
+
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+def test_classifier_laws(spark):
+    d = sf001()
+    compare = {r.model: r for r in plans.compare_price_classifiers(spark, d).collect()}
+    assert set(compare) == set(clf.MODEL_NAMES)
+    logistic = plans.fit_free_logistic(spark, d).first()
+    boosted = plans.fit_free_boosted(spark, d).first()
+    flags = plans.fit_free_with_genre_flags(spark, d).first()
+    test = clf.labelled(featured(spark, d)).where("is_test AND genres IS NOT NULL")
+    free = test.agg(F.avg("is_free")).first()[0]
+    assert logistic.test_rows == test.count()
+    assert logistic.accuracy == compare["logistic_regression"].accuracy
+    for m in (logistic, boosted, flags):
+        assert all(0 <= v <= 1 for v in (m.accuracy, m.weighted_f1, m.positive_f1, m.auroc))
+    assert boosted.accuracy >= max(free, 1 - free) - 0.01
+    assert boosted.auroc >= 0.6
+    assert flags.auroc >= 0.7
+
+
+def test_scored_listings_and_samples(spark):
+    d = sf001()
+    scored = plans.predict_free_listings(spark, d)
+    assert scored.where("(prediction = 1) <> (probability_free > 0.5)").count() == 0
+    assert scored.count() == scored.select("app_id").distinct().count()
+    samples = plans.sample_predictions(spark, d).collect()
+    assert len(samples) == 60
+    for name in clf.MODEL_NAMES:
+        rows = [r for r in samples if r.model == name]
+        assert [r.app_id for r in rows] == sorted(r.app_id for r in rows)
+        assert all(r.prediction == (1 if r.probability_free > 0.5 else 0) for r in rows)
