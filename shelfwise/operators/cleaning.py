@@ -161,21 +161,34 @@ def clean_from_triage(triaged: DataFrame, columns) -> DataFrame:
     return _blank_to_null(kept.select(*columns))
 
 
-def quarantine_from_triage(triaged: DataFrame) -> DataFrame:
+COPIES_PER_CHUNK = 1_000_000
+
+
+def quarantine_from_triage(triaged: DataFrame, copies_per_chunk: int = COPIES_PER_CHUNK) -> DataFrame:
     """Dropped raw rows with the reason, one row per dropped copy.
 
     A new row's first copy gets its cleaning reason, if any; every other
-    copy is a ``duplicate``.
+    copy is a ``duplicate``.  Copies are expanded in two steps: a row's
+    copies become chunks of at most ``copies_per_chunk``, the chunks are
+    spread over tasks, and each chunk expands to its rows, so a row
+    repeated billions of times does not leave one task writing them all.
     """
     base = [F.col(KEY), F.col("_raw_name").alias("name"), F.col("_raw_price").alias("price"), F.col("scraped_at")]
     first = triaged.where(F.col("_first") & F.col("_reason").isNotNull()).select(
         *base, F.col("_reason").alias("reason")
     )
-    copies = (
-        triaged.where(F.col("_dups") > 0)
-        .select(*base, F.explode(F.sequence(F.lit(1), F.col("_dups"))).alias("_n"))
-        .select(KEY, "name", "price", "scraped_at", F.lit("duplicate").alias("reason"))
+    dups = F.col("_dups")
+    chunks = F.ceil(dups / copies_per_chunk).cast("long")
+    chunked = triaged.where(dups > 0).select(
+        *base, dups, F.explode(F.sequence(F.lit(0).cast("long"), chunks - 1)).alias("_chunk")
+    )
+    sized = chunked.withColumn(
+        "_n", F.least(F.lit(copies_per_chunk).cast("long"), F.col("_dups") - F.col("_chunk") * copies_per_chunk)
     )
+    spread = sized.repartition(F.col(KEY), F.col("_chunk"))
+    copies = spread.select(
+        KEY, "name", "price", "scraped_at", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_n"))).alias("_i")
+    ).select(KEY, "name", "price", "scraped_at", F.lit("duplicate").alias("reason"))
     return first.unionByName(copies)
 
 

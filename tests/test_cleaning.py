@@ -132,3 +132,13 @@ def test_text_readers_keep_every_line(spark, tmp_path):
     corr = read_labelled_values(spark, str(tmp_path / "corr.txt")).collect()
     assert sorted(r.accepted for r in tiers) == [False, True]
     assert sorted(r.accepted for r in corr) == [False, True]
+
+
+def test_quarantine_expands_many_copies_in_chunks(spark):
+    from shelfwise.operators.cleaning import quarantine_from_triage, triage_listings
+
+    # One made-up row seen 25 times and another seen 3 times, expanded in chunks of 4 copies.
+    rows = [{"appid": 5, "name": "x", "scraped_at": T0}] * 25 + [{"appid": 6, "name": "y", "scraped_at": T0}] * 3
+    q = quarantine_from_triage(triage_listings(raw_rows(spark, rows)), copies_per_chunk=4)
+    counts = {r.app_id: r["count"] for r in q.groupBy("app_id").count().collect()}
+    assert counts == {5: 24, 6: 2}
