@@ -374,17 +374,31 @@ def frequent_user_tags(current: DataFrame, support: float = 0.05) -> DataFrame:
 
 
 def measure_correlations(current: DataFrame, measures=MEASURES) -> DataFrame:
-    """Pairwise Pearson r over games where both measures are present, in one pass."""
-    exprs, rows = [], []
-    for i, a in enumerate(measures):
-        for b in measures[i + 1:]:
-            both = F.col(a).isNotNull() & F.col(b).isNotNull()
-            r_name, n_name = f"r_{a}__{b}", f"n_{a}__{b}"
-            exprs += [pearson(a, b, both).alias(r_name), F.count(F.when(both, 1)).alias(n_name)]
-            rows.append(F.struct(F.lit(a).alias("measure_a"), F.lit(b).alias("measure_b"),
-                                 F.when(F.col(n_name) >= 2, F.col(r_name)).alias("correlation"),
-                                 F.col(n_name).alias("pairs")))
-    return current.agg(*exprs).select(F.explode(F.array(*rows)).alias("_r")).select("_r.*")
+    """Pairwise Pearson r over games where both measures are present.
+
+    Each game emits its pairs of measures inside the row (a fixed number,
+    21 for seven measures), and one grouped aggregate keyed by the pair
+    computes every r.  A few small aggregate functions per row run much
+    faster than one aggregate with four functions per pair.
+    """
+    pairs = [
+        F.struct(
+            F.lit(a).alias("measure_a"),
+            F.lit(b).alias("measure_b"),
+            F.col(a).cast("double").alias("x"),
+            F.col(b).cast("double").alias("y"),
+        )
+        for i, a in enumerate(measures)
+        for b in measures[i + 1:]
+    ]
+    both = F.col("x").isNotNull() & F.col("y").isNotNull()
+    return (
+        current.select(F.explode(F.array(*pairs)).alias("_p"))
+        .select("_p.*")
+        .groupBy("measure_a", "measure_b")
+        .agg(pearson("x", "y").alias("_r"), F.count(F.when(both, 1)).alias("pairs"))
+        .select("measure_a", "measure_b", F.when(F.col("pairs") >= 2, F.col("_r")).alias("correlation"), "pairs")
+    )
 
 
 def genre_correlations(current: DataFrame) -> DataFrame:
