@@ -19,6 +19,7 @@ from shelfwise import schemas
 from shelfwise.functions.numbers import parse_double, parse_long
 
 KEY = "app_id"
+# Names under which listing feeds deliver the game key.
 KEY_ALIASES = ("appid", "steam_appid")
 REASONS = ("duplicate", "empty", "no_key", "no_name")
 

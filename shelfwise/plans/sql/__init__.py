@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the batch queries return.
+"""Expected results in SQL (DuckDB dialect): what the batch queries return.
 
 Each ``<name>.sql`` file is the final SELECT of one query; it reads the
 shared views ``clean``, ``features``, ``current_features`` and
@@ -24,7 +24,7 @@ def available() -> list[str]:
     )
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     """The complete statement for ``name``: shared views as CTEs, then its SELECT."""
     ctes = ",\n".join(f"{b} AS (\n{_read('base_' + b).strip()}\n)" for b in BASES)
     body = _read(name).strip()
