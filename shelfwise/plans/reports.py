@@ -1,10 +1,8 @@
 """Report jobs over the feature table and the current catalog."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfwise.operators import reports as rep
-from shelfwise.operators.cleaning import normalize_key
 from shelfwise.plans.tables import current_featured, featured
 from shelfwise.sources.tables import load_listings
 
