@@ -55,3 +55,37 @@ def test_stream_matches_batch_across_restarts(spark, small_dir):
     expected_daily = clean.where(F.col("scraped_at").isNotNull()).groupBy(day.alias("day")).agg(
         F.count(F.lit(1)).alias("captures"), F.count_distinct("app_id").alias("games"))
     assert multiset(daily.result(spark)) == multiset(expected_daily)
+
+
+def test_failed_batch_is_replayed_without_loss_or_repeats(spark, small_dir):
+    import pytest
+
+    raw = load_listings(spark, small_dir)
+    work = tempfile.mkdtemp(prefix="stream-fail-")
+    source, out = os.path.join(work, "incoming"), os.path.join(work, "state")
+    halves = raw.withColumn("_h", F.abs(F.hash(*raw.columns)) % 2).persist()
+    for i in range(2):
+        halves.where(F.col("_h") == i).drop("_h").coalesce(1).write.parquet(os.path.join(source, f"file{i}"))
+    halves.unpersist()
+
+    class FailOnce:
+        """Stands for a lost executor: fails batch 1 after the batch's cleaned rows were written."""
+
+        def __init__(self):
+            self.failed = False
+
+        def __call__(self, spark_, clean, batch_id):
+            if batch_id == 1 and not self.failed:
+                self.failed = True
+                raise RuntimeError("simulated failure")
+
+    flaky = FailOnce()
+    tiers = TierSuccess(out)
+    with pytest.raises(Exception):
+        CatalogStream(out, [tiers, flaky]).run(spark, source + "/*", files_per_batch=1)
+    CatalogStream(out, [tiers, flaky]).run(spark, source + "/*", files_per_batch=1)
+    stream = CatalogStream(out)
+    clean = clean_listings(raw)
+    assert multiset(stream.cleaned(spark)) == multiset(clean)
+    expected = {r.price_tier: r.row_count for r in tier_success(engineer_features(clean)).collect()}
+    assert {r.price_tier: r.row_count for r in tiers.result(spark).collect()} == expected
