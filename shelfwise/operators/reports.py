@@ -416,17 +416,22 @@ def genre_correlations(current: DataFrame) -> DataFrame:
 def playtime_quartiles_by_genre(current: DataFrame) -> DataFrame:
     """Exact q1, median and q3 of average playtime per allowed genre.
 
-    ``percentile_disc`` returns the smallest value whose cumulative share
-    reaches p, i.e. the value of rank ceil(p * n).  Its buffer is a map of
-    distinct values with counts, which merges across partitions.
+    The p-quantile is the value of rank ceil(p * n): the largest value with
+    fewer than ceil(p * n) smaller values in its genre.  ``smaller_counts``
+    gives every row its count of smaller values without sending a genre to
+    one task, so the quantiles are a plain grouped ``max`` afterwards.
     """
-    q = {p: F.expr(f"percentile_disc({v}) WITHIN GROUP (ORDER BY average_playtime)") for p, v in
-         (("q1", 0.25), ("median", 0.5), ("q3", 0.75))}
-    return (
-        game_genres(current, "average_playtime")
-        .where(F.col("average_playtime").isNotNull())
-        .groupBy("genre")
-        .agg(F.count(F.lit(1)).alias("games"), *[c.alias(k) for k, c in q.items()])
+    from shelfwise.operators.ranking import smaller_counts
+
+    rows = game_genres(current, "average_playtime").where(F.col("average_playtime").isNotNull())
+    ranked = smaller_counts(rows, "genre", "average_playtime")
+    n, v = F.col("_group_size"), F.col("average_playtime")
+
+    def quantile(p):
+        return F.max(F.when(F.col("_smaller") < F.ceil(n * p), v))
+
+    return ranked.groupBy("genre").agg(
+        F.max(n).alias("games"), quantile(0.25).alias("q1"), quantile(0.5).alias("median"), quantile(0.75).alias("q3")
     )
 
 
