@@ -349,6 +349,15 @@ def genre_cooccurrence(current: DataFrame, allowed=ALLOWED_GENRES) -> DataFrame:
     )
 
 
+def user_tag_success(current: DataFrame) -> DataFrame:
+    """Games and mean success per player tag (trimmed, non-empty, each once per game)."""
+    return (
+        current.select(F.explode(distinct_trimmed_tags("user_tags")).alias("tag"), "success_metric")
+        .groupBy("tag")
+        .agg(F.count(F.lit(1)).alias("game_count"), mean_of("success_metric").alias("avg_success"))
+    )
+
+
 def user_tag_counts(current: DataFrame) -> DataFrame:
     """Games per player tag (trimmed, non-empty, each once per game)."""
     return (

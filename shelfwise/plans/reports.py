@@ -128,6 +128,11 @@ def top_user_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rep.top_user_tags(current_featured(spark, tables_dir))
 
 
+def user_tag_success(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which player tags go with successful games: games and mean success per tag."""
+    return rep.user_tag_success(current_featured(spark, tables_dir))
+
+
 def approx_top_user_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rep.frequent_user_tags(current_featured(spark, tables_dir))
 
