@@ -21,16 +21,19 @@ def quarantine_rejected_listings(spark: SparkSession, tables_dir: str) -> DataFr
     return quarantine_from_triage(triage_listings(load_listings(spark, tables_dir)))
 
 
-def write_clean_catalog(spark: SparkSession, tables_dir: str, out_dir: str) -> dict:
-    """Write the cleaned table and, beside it, the quarantine; replaces earlier output.
+def write_clean_catalog(spark: SparkSession, tables_dir: str, out_dir: str, mode: str = "errorifexists") -> dict:
+    """Write the cleaned table and, beside it, the quarantine.
+
+    ``mode="overwrite"`` replaces earlier output; by default an existing
+    table is an error.
 
     Both come from one grouping of the raw rows, checkpointed once so the
     two writes share it.
     """
     triaged = triage_listings(load_listings(spark, tables_dir)).checkpoint()
     clean_path, quarantine_path = f"{out_dir}/clean", f"{out_dir}/quarantine"
-    clean_from_triage(triaged, [f.name for f in schemas.CLEAN.fields]).write.mode("overwrite").parquet(clean_path)
-    quarantine_from_triage(triaged).write.mode("overwrite").parquet(quarantine_path)
+    clean_from_triage(triaged, [f.name for f in schemas.CLEAN.fields]).write.mode(mode).parquet(clean_path)
+    quarantine_from_triage(triaged).write.mode(mode).parquet(quarantine_path)
     return {"clean": clean_path, "quarantine": quarantine_path}
 
 
@@ -50,12 +53,12 @@ def genre_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feat.genre_flags_long(clean, tags)
 
 
-def write_feature_table(spark: SparkSession, tables_dir: str, path: str) -> str:
-    """Write the wide feature table, one ``is_<tag>`` column per vocabulary tag."""
+def write_feature_table(spark: SparkSession, tables_dir: str, path: str, mode: str = "errorifexists") -> str:
+    """Write the wide feature table, one ``is_<tag>`` column per vocabulary tag (``mode="overwrite"`` replaces)."""
     clean = cleaned(spark, tables_dir)
     tags = feat.vocabulary_tags(feat.genre_vocabulary(clean))
     with feat.case_sensitive(spark):
-        feat.add_genre_flags(feat.engineer_features(clean), tags).write.mode("overwrite").parquet(path)
+        feat.add_genre_flags(feat.engineer_features(clean), tags).write.mode(mode).parquet(path)
     return path
 
 

@@ -23,8 +23,8 @@ def report_line_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ex.rejected_lines(load_report_lines(spark, tables_dir))
 
 
-def write_exports(spark: SparkSession, tables_dir: str, out_dir: str) -> dict:
-    """Write the three exports as JSON documents and the rejected lines beside them."""
+def write_exports(spark: SparkSession, tables_dir: str, out_dir: str, mode: str = "errorifexists") -> dict:
+    """Write the three exports as JSON documents and the rejected lines beside them (``mode="overwrite"`` replaces)."""
     lines = load_report_lines(spark, tables_dir)
     paths = {
         "tier": f"{out_dir}/tier_json",
@@ -32,8 +32,8 @@ def write_exports(spark: SparkSession, tables_dir: str, out_dir: str) -> dict:
         "correlation": f"{out_dir}/correlation_json",
         "rejects": f"{out_dir}/rejected_lines",
     }
-    write_json_documents(ex.tier_documents(lines), paths["tier"])
-    write_json_documents(ex.genre_documents(lines), paths["genre"])
-    write_json_documents(ex.correlation_documents(ex.correlation_values(lines)), paths["correlation"])
-    write_json_documents(ex.rejected_lines(lines), paths["rejects"])
+    write_json_documents(ex.tier_documents(lines), paths["tier"], mode)
+    write_json_documents(ex.genre_documents(lines), paths["genre"], mode)
+    write_json_documents(ex.correlation_documents(ex.correlation_values(lines)), paths["correlation"], mode)
+    write_json_documents(ex.rejected_lines(lines), paths["rejects"], mode)
     return paths

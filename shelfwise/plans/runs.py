@@ -28,21 +28,25 @@ def export_feature_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_json_documents(spark, path, schemas.FEATURES)
 
 
-def catalog_analysis_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def catalog_analysis_run(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, mode: str = "errorifexists"
+) -> DataFrame:
     """Clean, derive features, run the three report jobs, write their lines and JSON exports.
 
     The cleaned table is written once and every later stage reads it back,
     so the raw feed is grouped a single time.  Returns one row per written
-    output: its name, path and row count.
+    output: its name, path and row count.  Without ``out_dir`` a new folder
+    under the checkpoint root is used; ``mode="overwrite"`` replaces
+    earlier output in ``out_dir``.
     """
     ensure_checkpoint_dir(spark)
     out = out_dir or run_folder(spark, "analysis_run")
-    written = write_clean_catalog(spark, tables_dir, out)
+    written = write_clean_catalog(spark, tables_dir, out, mode)
     clean = spark.read.schema(schemas.CLEAN).parquet(written["clean"])
     tags = feat.vocabulary_tags(feat.genre_vocabulary(clean))
     features_path = f"{out}/features"
     with feat.case_sensitive(spark):
-        feat.add_genre_flags(feat.engineer_features(clean), tags).write.mode("overwrite").parquet(features_path)
+        feat.add_genre_flags(feat.engineer_features(clean), tags).write.mode(mode).parquet(features_path)
     features = spark.read.schema(schemas.FEATURES).parquet(features_path)
 
     tiers = rep.tier_success(features)
@@ -71,9 +75,9 @@ def catalog_analysis_run(spark: SparkSession, tables_dir: str, out_dir: str | No
     rows = [("clean", written["clean"]), ("quarantine", written["quarantine"]), ("features", features_path)]
     for name, (df, kind) in outputs.items():
         path = f"{out}/{name}"
-        (write_text_lines if kind == "text" else write_json_documents)(df.coalesce(1), path)
+        (write_text_lines if kind == "text" else write_json_documents)(df.coalesce(1), path, mode)
         rows.append((name, path))
-    exports = write_exports(spark, tables_dir, f"{out}/exports")
+    exports = write_exports(spark, tables_dir, f"{out}/exports", mode)
     rows += [(f"export_{k}", v) for k, v in exports.items()]
     counted = []
     for name, path in rows:
