@@ -124,3 +124,12 @@ def test_previous_in_group_brute_force(spark):
     for g, t, _ in rows:
         earlier = sorted((tt, vv) for gg, tt, vv in rows if gg == g and tt < t)
         assert got[(g, t)] == ((True, earlier[-1][1]) if earlier else (False, None))
+
+
+def test_flag_sums_cover_vocabulary_counts(spark, small_dir):
+    from shelfwise.plans import catalog
+
+    flags = {r.tag: r.n for r in catalog.genre_flags(spark, small_dir).groupBy("tag").agg(F.sum("flag").alias("n")).collect()}
+    vocab = {r.tag: r.row_count for r in catalog.genre_vocabulary(spark, small_dir).collect()}
+    assert flags.keys() == vocab.keys()
+    assert all(flags[t] >= vocab[t] for t in vocab)
