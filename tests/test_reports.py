@@ -127,9 +127,13 @@ def test_previous_in_group_brute_force(spark):
 
 
 def test_flag_sums_cover_vocabulary_counts(spark, small_dir):
+    from shelfwise.operators.features import genre_vocabulary
     from shelfwise.plans import catalog
+    from shelfwise.plans.tables import cleaned
 
     flags = {r.tag: r.n for r in catalog.genre_flags(spark, small_dir).groupBy("tag").agg(F.sum("flag").alias("n")).collect()}
-    vocab = {r.tag: r.row_count for r in catalog.genre_vocabulary(spark, small_dir).collect()}
+    # Long-form flags list exactly repeated cleaned rows once, so compare with counts over distinct rows.
+    distinct_rows = cleaned(spark, small_dir).dropDuplicates()
+    vocab = {r.tag: r.row_count for r in genre_vocabulary(distinct_rows).collect()}
     assert flags.keys() == vocab.keys()
     assert all(flags[t] >= vocab[t] for t in vocab)
