@@ -94,10 +94,11 @@ def prefixes(lines: DataFrame, counts: np.ndarray, threshold: float) -> DataFram
                     "place": pa.array(place[kept].astype(np.int32)),
                     "size": pa.array(sizes[own[kept]].astype(np.int32)),
                     "bits": pa.array(bits[own[kept]].view(np.int64)),
+                    "same": batch.column("same").take(rows),
                 }
             )
 
-    return lines.withColumn("same", F.xxhash64("words")).mapInArrow(rarest, "word long, doc_id long, line long, place int, size int, bits long")
+    return lines.withColumn("same", F.xxhash64("words")).mapInArrow(rarest, "word long, doc_id long, line long, place int, size int, bits long, same long")
 
 
 def possible(threshold: float) -> str:
@@ -128,12 +129,12 @@ def repeated_lines(documents: DataFrame, threshold: float, least_words: int) ->
     equal = places.join(places.groupBy("same").agg(F.min("at").alias("first")), "same").where("at != first").select("at.doc_id", "at.line")
 
     rare = stored(prefixes(lines, word_counts(lines), threshold), "prefixes")
-    other = F.expr(f"a.word = b.word AND (a.doc_id != b.doc_id OR a.line != b.line) AND {possible(threshold)}")
+    other = F.expr(f"a.word = b.word AND a.same != b.same AND {possible(threshold)}")
     near = stored(rare.alias("a").join(rare.alias("b"), other, "left_semi"), "candidates")
-    whole = near.join(lines, ["doc_id", "line"])
+    whole = stored(near.join(lines, ["doc_id", "line"]), "compared")
     earlier = "(b.doc_id < a.doc_id OR b.doc_id = a.doc_id AND b.line < a.line)"
     shared = "size(array_intersect(a.words, b.words))"
-    exact = F.expr(f"a.word = b.word AND {earlier} AND {possible(threshold)} AND {shared} >= {threshold / (1 + threshold)} * (a.size + b.size) - 1e-6")
+    exact = F.expr(f"a.word = b.word AND a.same != b.same AND {earlier} AND {possible(threshold)} AND {shared} >= {threshold / (1 + threshold)} * (a.size + b.size) - 1e-6")
     similar = whole.alias("a").join(whole.alias("b"), exact, "left_semi").select("doc_id", "line")
     return equal.union(similar).distinct()
 
