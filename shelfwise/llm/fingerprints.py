@@ -4,8 +4,9 @@ Each five-word run of a text is hashed once.  The top byte of the hash picks
 one of 256 bins, and every bin keeps its smallest hash.  An empty bin borrows
 the value of a filled one that a hash of the bin's own number picks (optimal
 densification), so that equal sets borrow alike and different ones
-independently.  The fingerprint packs the low four bits of each bin as one
-hexadecimal digit.
+independently.  The fingerprint packs four bits of each bin as one hexadecimal
+digit, the lowest ones after a shift by the bin's number, so that a hash that
+fills many bins gives each of them other bits.
 """
 
 from __future__ import annotations
@@ -64,7 +65,8 @@ def fingerprint(text: Column, width: int = 5) -> Column:
     runs = lambda w: F.transform(
         F.sequence(F.lit(0), F.greatest(F.size(w) - width, F.lit(0))), lambda i: F.xxhash64(*(F.get(w, i + k) for k in range(width)))
     )
-    digits = lambda bins: F.array_join(F.transform(bins, lambda h: F.hex(h.bitwiseAND(F.lit((1 << BITS) - 1)))), "")
+    low = lambda h, b: F.call_function("shiftright", h, b % 52).bitwiseAND(F.lit((1 << BITS) - 1))
+    digits = lambda bins: F.array_join(F.transform(bins, lambda h, b: F.hex(low(h, b))), "")
     packed = lambda filled: _let(_binned(filled), lambda bins: digits(_densified(bins, filled)))
     return _let(words, lambda w: F.when(F.size(w) == 0, "").otherwise(_let(F.sort_array(runs(w)), lambda h: _let(_smallest(h), packed))))
 
