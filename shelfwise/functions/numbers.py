@@ -10,7 +10,7 @@ accepts but the catalog rules do not (``1d``, `` 1``) stay null.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
 def _col(c):
@@ -30,4 +30,5 @@ def parse_double(c) -> Column:
 
 def parse_long(c) -> Column:
     """The text as a bigint (fraction truncated), or null when it is not a number."""
-    return parse_double(c).try_cast("bigint")
+    c = _col(c)
+    return F.when(is_number(c), F.split_part(c, F.lit("."), F.lit(1)).try_cast("bigint"))

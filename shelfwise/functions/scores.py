@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 # Weights of the success score: positive ratings, average playtime, owners.
 SUCCESS_WEIGHTS = (0.5, 0.3, 0.2)
-DIGITS = r"^[0-9]+$"
+DIGITS = r"^[0-9]+\z"
 
 
 def _col(c):

@@ -2,7 +2,7 @@
 
 For each ``app_id`` the row with the greatest ``scraped_at`` wins; among
 rows tied on it, the greatest ``positive_ratings`` (nulls lowest), then the
-smallest ``name`` in byte order.  The choice is a ``min`` over a struct
+smallest ``name`` in byte order (nulls last).  The choice is a ``min`` over a struct
 whose leading fields encode that order, so Spark aggregates it partially on
 each map task before the shuffle: a game captured millions of times still
 sends one row per task, not all its captures, to one reducer.
@@ -21,7 +21,8 @@ def capture_order(ts: str = "scraped_at", pos: str = "positive_ratings", name: s
         F.negative(F.unix_micros(F.col(ts))).alias("_o2"),
         F.col(pos).isNull().alias("_o3"),
         F.negative(F.col(pos)).alias("_o4"),
-        F.col(name).alias("_o5"),
+        F.col(name).isNull().alias("_o5"),
+        F.col(name).alias("_o6"),
     ]
 
 

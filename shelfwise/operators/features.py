@@ -8,9 +8,8 @@ fixed whatever the table size.
 
 Genre flags (one 0/1 column per vocabulary tag) need the vocabulary before
 the plan can be built.  The vocabulary is computed by Spark and only its
-distinct tags reach the driver; ``max_tags`` guards the width of the wide
-table, and ``genre_flags_long`` gives the same flags in long form for any
-vocabulary size.
+distinct tags reach the driver, as names of columns; ``genre_flags_long``
+gives the same flags in long form and keeps the vocabulary distributed.
 """
 
 from contextlib import contextmanager
@@ -93,13 +92,8 @@ def flag_name(tag: str, prefix: str = "is_") -> str:
     return prefix + tag.replace(" ", "_")
 
 
-def vocabulary_tags(vocabulary: DataFrame, max_tags: int = 10_000) -> list[str]:
-    """The sorted tags of a vocabulary, checked against ``max_tags`` before collecting."""
-    n = vocabulary.count()
-    if n > max_tags:
-        raise ValueError(
-            f"genre vocabulary has {n} tags, over the limit of {max_tags}; use genre_flags_long for long-form flags"
-        )
+def vocabulary_tags(vocabulary: DataFrame) -> list[str]:
+    """The sorted tags of a vocabulary, one for each column of the wide table."""
     return sorted(r["tag"] for r in vocabulary.select("tag").collect())
 
 
@@ -133,18 +127,14 @@ def tag_flag(col: str, tag: str, match: str = "substring"):
     return F.when(cond, 1).otherwise(0).cast("int")
 
 
-def genre_flags_long(clean: DataFrame, tags, col: str = "genres") -> DataFrame:
-    """Genre flags in long form: one row per distinct listing row and vocabulary tag.
+def genre_flags_long(clean: DataFrame, vocabulary: DataFrame, col: str = "genres") -> DataFrame:
+    """Genre flags in long form: one row per distinct listing row and tag of ``vocabulary``.
 
-    ``tags`` is the checked vocabulary of ``vocabulary_tags``.  Each row
-    carries an array of (tag, flag) pairs that is exploded in place, so no
-    join or shuffle is needed beyond the deduplication of rows.
+    Every listing meets every tag, since the result has a row for each pair.
     """
-    rows = clean.dropDuplicates()
-    pairs = F.array(*[F.struct(F.lit(t).alias("tag"), tag_flag(col, t).alias("flag")) for t in tags])
-    return rows.select("app_id", "scraped_at", F.explode(pairs).alias("_p")).select(
-        "app_id", "scraped_at", "_p.tag", "_p.flag"
-    )
+    rows = clean.dropDuplicates().select("app_id", "scraped_at", col)
+    flag = F.when(F.col(col).contains(F.col("tag")), 1).otherwise(0).alias("flag")
+    return rows.crossJoin(vocabulary.select("tag")).select("app_id", "scraped_at", "tag", flag)
 
 
 def refresh_features(previous: DataFrame, current: DataFrame, changed_keys: DataFrame, key: str = "app_id") -> DataFrame:

@@ -2,58 +2,64 @@
 
 A window partitioned by a group sends the whole group to one task; with a
 hot group (one genre holding a third of all games) that task sorts a third
-of the data alone.  ``smaller_counts`` avoids it:
+of the data alone.  The functions here range-partition the rows instead, rank
+them within each partition, and add what the partitions before hold, a table
+of at most partitions x groups rows.  Rows are first counted by value, so a
+value that most rows share is one row there.
 
-1. Rows are range-partitioned on (group, value).  Spark samples the keys,
-   so a hot group is split across many partitions, and equal (group,
-   value) keys always land in the same partition.
-2. Inside each partition a window over (partition, group) gives the local
-   count of smaller values and the local row count; each window holds at
-   most one partition's rows.
-3. One row per (partition, group) with its row count is aggregated and a
-   running sum over partitions (a window per group over that tiny table)
-   gives the rows of the same group in earlier partitions.
-4. That offset is joined back on (partition, group); the table of offsets
-   has at most partitions x groups rows.
-
-The range-partitioned rows are checkpointed first, so both uses see the
-same partition assignment even if a task is retried.
+The range-partitioned rows are checkpointed, so both uses see the same
+partition assignment even if a task is retried.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.session import ensure_checkpoint_dir
 
 
-def smaller_counts(df: DataFrame, group: str, value: str, partitions: int | None = None) -> DataFrame:
-    """``df`` with ``_smaller`` (rows of the group with a strictly smaller value) and ``_group_size``."""
+def _ranged(df: DataFrame, partitions: int | None, *order: Column | str) -> DataFrame:
+    """``df`` in ``order`` over its partitions, their number as ``_part``."""
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, group, value).withColumn("_part", F.spark_partition_id()).checkpoint()
-    local = Window.partitionBy("_part", group).orderBy(value)
-    with_local = ranged.withColumns(
-        {
-            "_local_smaller": F.rank().over(local) - 1,
-            "_local_rows": F.count(F.lit(1)).over(Window.partitionBy("_part", group)),
-        }
-    )
-    sizes = ranged.groupBy("_part", group).agg(F.count(F.lit(1)).alias("_rows"))
-    running = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    return df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id()).checkpoint()
+
+
+def value_ranks(df: DataFrame, group: str, value: str, partitions: int | None = None) -> DataFrame:
+    """The distinct values of each group with ``_smaller`` (rows with a smaller value) and ``_group_size``."""
+    counts = df.groupBy(group, value).agg(F.count(F.lit(1)).alias("_n"))
+    ranged = _ranged(counts, partitions, group, value)
+    before = Window.rowsBetween(Window.unboundedPreceding, -1)
+    local = F.coalesce(F.sum("_n").over(before.partitionBy("_part", group).orderBy(value)), F.lit(0))
+    sizes = ranged.groupBy("_part", group).agg(F.sum("_n").alias("_rows"))
     offsets = sizes.select(
         "_part",
         group,
-        F.coalesce(F.sum("_rows").over(running), F.lit(0)).alias("_offset"),
+        F.coalesce(F.sum("_rows").over(before.partitionBy(group).orderBy("_part")), F.lit(0)).alias("_offset"),
         F.sum("_rows").over(Window.partitionBy(group)).alias("_group_size"),
     )
-    return (
-        with_local.join(offsets, ["_part", group])
-        .withColumn("_smaller", F.col("_local_smaller") + F.col("_offset"))
-        .drop("_part", "_local_smaller", "_local_rows", "_offset")
+    return ranged.withColumn("_local", local).join(offsets, ["_part", group]).select(
+        group, value, (F.col("_local") + F.col("_offset")).alias("_smaller"), "_group_size"
     )
 
 
+def smaller_counts(df: DataFrame, group: str, value: str, partitions: int | None = None) -> DataFrame:
+    """``df`` with ``_smaller`` (rows of the group with a strictly smaller value) and ``_group_size``."""
+    return df.join(value_ranks(df, group, value, partitions), [group, value])
+
+
+def positions(df: DataFrame, *order: Column, partitions: int | None = None) -> DataFrame:
+    """``df`` with ``_position``, each row's place (from 0) in ``order``, which must not repeat."""
+    keys = {f"_order_{k}": column for k, column in enumerate(order)}
+    ranged = _ranged(df.withColumns(keys), partitions, *keys)
+    sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
+    # One row per partition, so a window over all of them is small.
+    offset = F.coalesce(F.sum("_rows").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    local = F.row_number().over(Window.partitionBy("_part").orderBy(*keys)) - 1
+    placed = ranged.withColumn("_local", local).join(sizes.select("_part", offset.alias("_offset")), "_part")
+    return placed.withColumn("_position", F.col("_local") + F.col("_offset")).drop("_part", "_local", "_offset", *keys)
+
+
 def previous_in_group(df: DataFrame, group: str, order: str, cols, partitions: int | None = None) -> DataFrame:
     """``df`` with ``_has_prev`` and ``_prev_<c>``: the previous row's values within ``group`` by ``order``.
 

@@ -10,6 +10,7 @@ the driver or sends a whole group to one task.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.session import ensure_checkpoint_dir
 from shelfwise.functions import pricing
 from shelfwise.functions.numbers import NUMBER_PATTERN
 from shelfwise.functions.tags import ALLOWED_GENRES, allowed_genre_set, distinct_trimmed_tags, split_tags, tag_count
@@ -426,14 +427,13 @@ def playtime_quartiles_by_genre(current: DataFrame) -> DataFrame:
     """Exact q1, median and q3 of average playtime per allowed genre.
 
     The p-quantile is the value of rank ceil(p * n): the largest value with
-    fewer than ceil(p * n) smaller values in its genre.  ``smaller_counts``
-    gives every row its count of smaller values without sending a genre to
-    one task, so the quantiles are a plain grouped ``max`` afterwards.
+    fewer than ceil(p * n) smaller values in its genre.  ``value_ranks``
+    counts them for each distinct value without sending a genre to one task, so the quantiles are a plain grouped ``max`` afterwards.
     """
-    from shelfwise.operators.ranking import smaller_counts
+    from shelfwise.operators.ranking import value_ranks
 
     rows = game_genres(current, "average_playtime").where(F.col("average_playtime").isNotNull())
-    ranked = smaller_counts(rows, "genre", "average_playtime")
+    ranked = value_ranks(rows, "genre", "average_playtime")
     n, v = F.col("_group_size"), F.col("average_playtime")
 
     def quantile(p):
@@ -502,38 +502,41 @@ def approx_distinct_publishers_by_genre(current: DataFrame, rsd: float = 0.01) -
 def duplicate_listing_audit(raw: DataFrame) -> DataFrame:
     """Repetition and missing keys in the raw feed, as one row of counts.
 
-    ``padded_copies`` counts distinct raw rows beyond the first among those
-    that become equal after trimming spaces from every string column.
+    The feed is grouped once into distinct rows with their number of copies;
+    what the counts need of them is checkpointed.  ``padded_copies`` counts the
+    distinct rows that equal another one after trimming spaces from every
+    string column.
     """
+    ensure_checkpoint_dir(raw.sparkSession)
     key = "appid" if "appid" in raw.columns else "app_id"
-    strings = [f.name for f in raw.schema.fields if f.dataType.typeName() == "string"]
-    distinct_rows = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_k"))
-    trimmed = distinct_rows.select(
-        *[F.trim(c).alias(c) if c in strings else F.col(c) for c in raw.columns]
-    ).groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_d"))
-    all_null = F.lit(True)
-    for c in raw.columns:
-        all_null = all_null & F.col(c).isNull()
-    totals = raw.agg(
-        F.count(F.lit(1)).alias("total_rows"),
-        F.count(F.when(all_null, 1)).alias("empty_rows"),
-        F.count(F.when(F.col(key).isNull(), 1)).alias("null_key_rows"),
-        F.count_distinct(key).alias("distinct_apps"),
-    )
-    multi = (
-        raw.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.count_distinct("scraped_at").alias("_c"))
-        .where(F.col("_c") >= 2)
-    )
-    return totals.select(
-        "total_rows",
-        F.coalesce(distinct_rows.select(F.sum(F.col("_k") - 1)).scalar(), F.lit(0)).cast("bigint").alias("exact_copies"),
-        "empty_rows",
-        "null_key_rows",
-        "distinct_apps",
-        multi.select(F.count(F.lit(1))).scalar().alias("multi_capture_apps"),
-        F.coalesce(trimmed.select(F.sum(F.col("_d") - 1)).scalar(), F.lit(0)).cast("bigint").alias("padded_copies"),
+    strings = {f.name for f in raw.schema.fields if f.dataType.typeName() == "string"}
+    trimmed = F.struct(*[(F.trim(c) if c in strings else F.col(c)).alias(c) for c in raw.columns])
+    rows = (
+        raw.groupBy(*raw.columns)
+        .agg(F.count(F.lit(1)).alias("copies"))
+        .select(
+            F.col(key).alias("key"),
+            "scraped_at",
+            "copies",
+            F.forall(F.array(*[F.col(c).isNull() for c in raw.columns]), lambda null: null).alias("empty"),
+            F.sha2(F.to_json(trimmed.withField("scraped_at", F.unix_micros("scraped_at")), {"ignoreNullFields": "false"}), 256).alias("trimmed"),
+        )
+        .checkpoint()
+    )
+    totals = rows.agg(
+        F.coalesce(F.sum("copies"), F.lit(0)).alias("total_rows"),
+        F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).alias("exact_copies"),
+        F.coalesce(F.sum(F.when(F.col("empty"), F.col("copies"))), F.lit(0)).alias("empty_rows"),
+        F.coalesce(F.sum(F.when(F.col("key").isNull(), F.col("copies"))), F.lit(0)).alias("null_key_rows"),
+        F.count_distinct("key").alias("distinct_apps"),
+    )
+    captured = rows.where("key IS NOT NULL").groupBy("key").agg((F.min("scraped_at") < F.max("scraped_at")).alias("several"))
+    alike = rows.groupBy("trimmed").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    return totals.withColumns(
+        {
+            "multi_capture_apps": captured.select(F.count_if("several")).scalar(),
+            "padded_copies": alike.select(F.coalesce(F.sum("n"), F.lit(0))).scalar(),
+        }
     )
 
 
@@ -584,3 +587,37 @@ def success_percentile_in_genre(current: DataFrame) -> DataFrame:
         "app_id",
         F.when(n == 1, F.lit(0.0)).otherwise(F.col("_smaller") / (n - 1)).alias("percentile"),
     )
+
+
+def success_by_release_month(current: DataFrame) -> DataFrame:
+    """Games and mean success per release month, also with the release year's own mean taken out.
+
+    Only release dates written ``YYYY-MM-DD`` or ``DD Mon, YYYY`` count.
+    """
+    text = F.col("release_date")
+    date = F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}\z"), F.try_to_date(text, "yyyy-MM-dd")).when(
+        text.rlike(r"^\d{2} [A-Z][a-z]{2}, \d{4}\z"), F.try_to_date(text, "dd MMM, yyyy")
+    )
+    dated = current.select(F.year(date).alias("year"), F.month(date).alias("release_month"), "success_metric").where("year IS NOT NULL")
+    # Months of years: a small table, from which both means follow.
+    sums = dated.groupBy("year", "release_month").agg(
+        F.count(F.lit(1)).alias("games"), F.count("success_metric").alias("scores"), F.sum("success_metric").alias("total")
+    )
+    years = sums.groupBy("year").agg((F.sum("total") / F.nullif(F.sum("scores"), F.lit(0))).alias("level"))
+    scores = F.nullif(F.sum("scores"), F.lit(0))
+    return sums.join(years, "year").groupBy("release_month").agg(
+        F.sum("games").alias("game_count"),
+        (F.sum("total") / scores).alias("avg_success"),
+        (F.sum(F.col("total") - F.col("scores") * F.col("level")) / scores).alias("avg_above_year"),
+    )
+
+
+def publisher_tier_mix(current: DataFrame) -> DataFrame:
+    """Share of each price tier among a publisher's games, and the tier's mean success."""
+    tiers = current.where("publisher IS NOT NULL").groupBy("publisher", "price_tier").agg(
+        F.count(F.lit(1)).alias("game_count"), F.avg("success_metric").alias("avg_success")
+    )
+    games = F.sum("game_count").over(Window.partitionBy("publisher"))
+    return tiers.withColumn("publisher_games", games).select(
+        "publisher", "price_tier", "game_count", "publisher_games", (F.col("game_count") / F.col("publisher_games")).alias("tier_share"), "avg_success"
+    )

@@ -49,8 +49,7 @@ def genre_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def genre_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Multi-hot genre flags in long form (one row per distinct listing and tag)."""
     clean = cleaned(spark, tables_dir)
-    tags = feat.vocabulary_tags(feat.genre_vocabulary(clean))
-    return feat.genre_flags_long(clean, tags)
+    return feat.genre_flags_long(clean, feat.genre_vocabulary(clean))
 
 
 def write_feature_table(spark: SparkSession, tables_dir: str, path: str, mode: str = "errorifexists") -> str:

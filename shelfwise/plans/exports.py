@@ -1,22 +1,34 @@
 """Export jobs: report lines to documents, and the reject list."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfwise.operators import exports as ex
-from shelfwise.sources.files import write_json_documents
+from shelfwise.session import run_folder
+from shelfwise.sources.files import read_json_documents, write_json_documents
 from shelfwise.sources.tables import load_report_lines
 
 
+def _written(spark: SparkSession, documents: DataFrame, name: str) -> DataFrame:
+    path = run_folder(spark, name)
+    write_json_documents(documents, path)
+    return read_json_documents(spark, path, documents.schema)
+
+
 def export_tier_json(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ex.tier_documents(load_report_lines(spark, tables_dir))
+    """Tier lines as JSON documents, read back from a new folder."""
+    return _written(spark, ex.tier_documents(load_report_lines(spark, tables_dir)), "tier_json")
 
 
 def export_genre_json(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ex.genre_documents(load_report_lines(spark, tables_dir))
+    """Genre lines as JSON documents, read back from a new folder."""
+    return _written(spark, ex.genre_documents(load_report_lines(spark, tables_dir)), "genre_json")
 
 
 def export_correlation_json(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ex.correlation_values(load_report_lines(spark, tables_dir))
+    """One JSON object of labels and values per run, read back from a new folder as rows."""
+    documents = ex.correlation_documents(ex.correlation_values(load_report_lines(spark, tables_dir)))
+    return _written(spark, documents, "correlation_json").select("run_id", F.explode("values").alias("label", "value"))
 
 
 def report_line_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -170,3 +170,11 @@ def duplicate_listing_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def column_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rep.column_quality(load_listings(spark, tables_dir))
+
+
+def success_by_release_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rep.success_by_release_month(current_featured(spark, tables_dir))
+
+
+def publisher_tier_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rep.publisher_tier_mix(current_featured(spark, tables_dir))

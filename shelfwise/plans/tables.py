@@ -25,7 +25,8 @@ def featured(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def current(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return current_catalog(cleaned(spark, tables_dir))
+    """Latest capture of every game; exact copies cannot change it, so they are not removed first."""
+    return current_catalog(clean_listings(load_listings(spark, tables_dir), dedupe=False))
 
 
 def current_featured(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,17 +6,36 @@ filters and column pruning into the Parquet scan.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructField, StructType
 
 from shelfwise import schemas
 
+KEY_NAMES = ("appid", "steam_appid", "app_id")
+
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
 def load_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw listing captures (``game_listings``)."""
-    return spark.read.schema(schemas.LISTINGS).parquet(table_path(tables_dir, "game_listings"))
+    """Raw listing captures (``game_listings``), the game key named ``appid`` whatever the file calls it."""
+    path = table_path(tables_dir, "game_listings")
+    schema, key = listing_schema(spark, path)
+    return spark.read.schema(schema).parquet(path).withColumnRenamed(key, "appid")
+
+
+def listing_schema(spark: SparkSession, path: str) -> tuple[StructType, str]:
+    """The listing schema with the key under the name that the files at ``path`` give it, and that name.
+
+    An explicit schema reads an absent column as nulls, which would drop every
+    row without an error; so the files' own columns are looked at first.
+    """
+    names = spark.read.parquet(path).columns
+    keys = [name for name in KEY_NAMES if name in names]
+    if len(keys) != 1:
+        raise ValueError(f"listings need exactly one key column of {KEY_NAMES}, found {keys}")
+    fields = [StructField(keys[0], f.dataType) if f.name == "appid" else f for f in schemas.LISTINGS]
+    return StructType(fields), keys[0]
 
 
 def load_requirements(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -36,7 +55,8 @@ def stream_listings(spark: SparkSession, source: str, files_per_batch: int | Non
     so the file source accepts it.  ``files_per_batch`` bounds the size of a
     micro-batch.
     """
-    reader = spark.readStream.schema(schemas.LISTINGS)
+    schema, key = listing_schema(spark, source)
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     path = source.rstrip("/")
@@ -44,7 +64,7 @@ def stream_listings(spark: SparkSession, source: str, files_per_batch: int | Non
         parent, _, leaf = path.rpartition("/")
         reader = reader.option("basePath", parent)
         path = f"{parent}/{leaf[:-1]}[{leaf[-1]}]"
-    return reader.parquet(path)
+    return reader.parquet(path).withColumnRenamed(key, "appid")
 
 
 def _is_folder(spark: SparkSession, path: str) -> bool:

@@ -97,8 +97,12 @@ class CatalogStream:
         spark = batch.sparkSession
         raw = normalize_key(batch)
         cols = raw.columns
-        fingerprint = F.sha2(F.to_json(F.struct(*cols), {"ignoreNullFields": "false"}), 256)
-        month_key = F.coalesce(F.date_format("scraped_at", "yyyy-MM"), F.lit("none"))
+        # Microseconds, and the UTC month: exact, and the same in every session time zone.
+        micros = F.unix_micros("scraped_at")
+        exact = [micros.alias(c) if c == "scraped_at" else F.col(c) for c in cols]
+        fingerprint = F.sha2(F.to_json(F.struct(*exact), {"ignoreNullFields": "false"}), 256)
+        day = F.date_from_unix_date(F.floor(micros / 86_400_000_000).cast("int"))
+        month_key = F.coalesce(F.date_format(day, "yyyy-MM"), F.lit("none"))
         counted = (
             raw.groupBy(*cols)
             .agg(F.count(F.lit(1)).alias("_copies"))
@@ -106,6 +110,9 @@ class CatalogStream:
         )
         seen = earlier_batches(spark, self.seen_path, batch_id, SEEN_SCHEMA)
         if seen is not None:
+            # A handful of months; named in the filter, only their folders are read.
+            months = [row[0] for row in raw.select(month_key).distinct().collect()]
+            seen = seen.where(F.col("capture_month").isin(months))
             marks = seen.select("capture_month", "fingerprint").distinct().withColumn("_seen", F.lit(True))
             counted = counted.join(marks, ["capture_month", "fingerprint"], "left")
         else:

@@ -117,7 +117,9 @@ class CurrentCatalog:
     def __call__(self, spark: SparkSession, clean: DataFrame, batch_id: int) -> None:
         batch = clean.select(*CLEAN_COLUMNS)
         prev = self.snapshot(batch_id - 1)
-        if batch_id > 0 and path_exists(spark, prev):
+        if batch_id > 0 and not path_exists(spark, prev):
+            raise RuntimeError(f"no snapshot at {prev}: a current catalog can't start in the middle of a stream")
+        if batch_id > 0:
             current = spark.read.parquet(prev)
             keys = batch.select("app_id").distinct()
             untouched = current.join(keys, "app_id", "left_anti")

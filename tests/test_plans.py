@@ -71,5 +71,5 @@ def test_reports_do_not_depend_on_partitioning(spark, small_dir):
 def test_parse_double_matches_the_number_rule(spark, values):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v string")
     got = [r[0] for r in df.orderBy("i").select(parse_double(F.col("v"))).collect()]
-    expected = [float(v) if re.fullmatch(NUMBER_PATTERN.strip("^$"), v) else None for v in values]
+    expected = [float(v) if re.fullmatch(NUMBER_PATTERN.replace(r"\z", r"\Z").strip("^$"), v) else None for v in values]
     assert got == expected
