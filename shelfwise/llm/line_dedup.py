@@ -66,21 +66,21 @@ def word_counts(lines: DataFrame) -> np.ndarray:
 def prefixes(lines: DataFrame, counts: np.ndarray, threshold: float) -> DataFrame:
     """The rarest words of each line, enough of them that two similar lines share one.
 
-    ``place`` is the word's rank by rarity, ``size`` the line's number of words
-    and ``bits`` a 64-bit sketch of them.  Of equal lines in a batch only the
-    earliest is compared, as the others are repeats already.
+    ``same`` stands for the line's set of words, ``place`` is the word's rank by
+    rarity and ``size`` the number of words.  ``even`` and ``odd`` are 128 bits,
+    each telling whether an even or odd number of words falls on it.
     """
 
     def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not batch.num_rows:
                 continue
-            batch = batch.sort_by([("doc_id", "ascending"), ("line", "ascending")])
             batch = batch.take(pa.array(np.unique(batch.column("same").to_numpy(), return_index=True)[1]))
             own, words = _flat(batch.column("words"))
             sizes = np.bincount(own, minlength=batch.num_rows)
             starts = np.cumsum(sizes) - sizes
-            bits = np.bitwise_or.reduceat(np.uint64(1) << (scrambled(words.astype(np.uint64)) & np.uint64(63)), starts)
+            mixed = scrambled(words.astype(np.uint64))
+            bits = [np.bitwise_xor.reduceat(np.where(mixed >> np.uint64(63) == k, np.uint64(1) << (mixed & np.uint64(63)), np.uint64(0)), starts) for k in (0, 1)]
             rarity = np.minimum(counts[words % CELLS], (1 << 31) - 1).astype(np.uint64) << np.uint64(32) | words
             order = np.lexsort((rarity, own))
             place = np.arange(len(order)) - starts[own]
@@ -89,53 +89,55 @@ def prefixes(lines: DataFrame, counts: np.ndarray, threshold: float) -> DataFram
             yield pa.record_batch(
                 {
                     "word": pa.array(words[order][kept].astype(np.int64)),
-                    "doc_id": batch.column("doc_id").take(rows),
-                    "line": batch.column("line").take(rows),
+                    "same": batch.column("same").take(rows),
                     "place": pa.array(place[kept].astype(np.int32)),
                     "size": pa.array(sizes[own[kept]].astype(np.int32)),
-                    "bits": pa.array(bits[own[kept]].view(np.int64)),
-                    "same": batch.column("same").take(rows),
+                    "even": pa.array(bits[0][own[kept]].view(np.int64)),
+                    "odd": pa.array(bits[1][own[kept]].view(np.int64)),
                 }
             )
 
-    return lines.withColumn("same", F.xxhash64("words")).mapInArrow(rarest, "word long, doc_id long, line long, place int, size int, bits long, same long")
+    return lines.withColumn("same", F.xxhash64("words")).mapInArrow(rarest, "word long, same long, place int, size int, even long, odd long")
 
 
 def possible(threshold: float) -> str:
     """Whether ``a`` and ``b``, which share a word of their prefixes, can be similar enough.
 
     Their sizes must be close, enough words must be left after the shared one,
-    and the bits in which their sketches differ each stand for a word that only one has.
+    and every bit in which they differ stands for at least one word that only one has.
     """
     needed = f"{threshold / (1 + threshold)} * (a.size + b.size) - 1e-6"
     return (
         f"a.size >= {threshold} * b.size - 1e-6 AND b.size >= {threshold} * a.size - 1e-6 "
         f"AND least(a.place, b.place) + least(a.size - a.place, b.size - b.place) >= {needed} "
-        f"AND (a.size + b.size - bit_count(a.bits ^ b.bits)) / 2 >= {needed}"
+        f"AND (a.size + b.size - bit_count(a.even ^ b.even) - bit_count(a.odd ^ b.odd)) / 2 >= {needed}"
     )
 
 
 def repeated_lines(documents: DataFrame, threshold: float, least_words: int) -> DataFrame:
     """``doc_id`` and ``line`` of every line that is similar to an earlier one, by document, then line.
 
-    Equal lines are found by grouping.  For the others, a first join keeps the
-    lines that have a possible partner at all, a second compares their words.
+    Lines of equal words are found by grouping and the first of them stands for
+    all.  A first join keeps the sets of words that have a possible partner at
+    all, a second compares them.
     Both stop at a line's first partner and return no pairs, so a line with
     very many variants costs one row a word.
     """
     lines = stored(word_sets(documents, least_words), "lines")
-    same = F.struct(F.xxhash64("words"), F.hash("words")).alias("same")
-    places = lines.select(same, F.struct("doc_id", "line").alias("at"))
-    equal = places.join(places.groupBy("same").agg(F.min("at").alias("first")), "same").where("at != first").select("at.doc_id", "at.line")
+    places = lines.select(F.xxhash64("words").alias("same"), F.struct("doc_id", "line").alias("at"))
+    firsts = places.groupBy("same").agg(F.min("at").alias("first"))
+    equal = places.join(firsts, "same").where("at != first").select("at.doc_id", "at.line")
 
     rare = stored(prefixes(lines, word_counts(lines), threshold), "prefixes")
     other = F.expr(f"a.word = b.word AND a.same != b.same AND {possible(threshold)}")
     near = stored(rare.alias("a").join(rare.alias("b"), other, "left_semi"), "candidates")
-    whole = stored(near.join(lines, ["doc_id", "line"]), "compared")
-    earlier = "(b.doc_id < a.doc_id OR b.doc_id = a.doc_id AND b.line < a.line)"
-    shared = "size(array_intersect(a.words, b.words))"
-    exact = F.expr(f"a.word = b.word AND a.same != b.same AND {earlier} AND {possible(threshold)} AND {shared} >= {threshold / (1 + threshold)} * (a.size + b.size) - 1e-6")
-    similar = whole.alias("a").join(whole.alias("b"), exact, "left_semi").select("doc_id", "line")
+    sets = lines.withColumn("same", F.xxhash64("words")).join(near.select("same").distinct(), "same", "left_semi")
+    sets = sets.groupBy("same").agg(F.min(F.struct("doc_id", "line", "words")).alias("first"))
+    whole = stored(near.distinct().join(sets, "same"), "compared")
+    earlier = "struct(b.first.doc_id, b.first.line) < struct(a.first.doc_id, a.first.line)"
+    shared = "size(array_intersect(a.first.words, b.first.words))"
+    exact = F.expr(f"a.word = b.word AND {earlier} AND {possible(threshold)} AND {shared} >= {threshold / (1 + threshold)} * (a.size + b.size) - 1e-6")
+    similar = whole.alias("a").join(whole.alias("b"), exact, "left_semi").select("first.doc_id", "first.line")
     return equal.union(similar).distinct()
 
 

@@ -144,7 +144,7 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     return float(beta[0]), max(0.0, float(beta[1]))
 
 
-def train_toxicity(labelled: DataFrame, rows_per_label: int = 2000) -> ToxicityModel:
+def train_toxicity(labelled: DataFrame, rows_per_label: int = 1500) -> ToxicityModel:
     """Fit on at most ``rows_per_label`` rows (``doc_id``, ``text``, ``toxic``) of either label, drawn by a hash of the id."""
     rows = [labelled.where(F.col("toxic") == kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows_per_label).select("text", "toxic") for kind in (0, 1)]
     table = rows[0].union(rows[1]).toPandas()
