@@ -14,15 +14,25 @@ from shelfwise.session import run_folder
 
 SLICE_BYTES = 8 << 20
 
+#: Spark's setting that deletes the shuffle files of a query once it has ended.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to shared storage and read it back.
 
     Cuts the lineage: a lost executor costs a re-read, not a recomputation.
+    The shuffle files behind the table are deleted once it is written.
     """
-    path = f"{run_folder(df.sparkSession, name)}/table"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    session = df.sparkSession
+    path = f"{run_folder(session, name)}/table"
+    before = session.conf.get(SHUFFLE_CLEANUP, "false")
+    session.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        session.conf.set(SHUFFLE_CLEANUP, before)
+    return session.read.schema(df.schema).parquet(path)
 
 
 def sliced(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:

@@ -103,13 +103,15 @@ def prefixes(lines: DataFrame, counts: np.ndarray, threshold: float) -> DataFram
 def possible(threshold: float) -> str:
     """Whether ``a`` and ``b``, which share a word of their prefixes, can be similar enough.
 
-    Their sizes must be close, enough words must be left after the shared one,
-    and every bit in which they differ stands for at least one word that only one has.
+    Their sizes must be close, and every bit in which they differ stands for at
+    least one word that only one has.  A pair needs to pass only at the rarest
+    word that it shares, where no earlier word counts: from there on, both
+    must have words enough.
     """
     needed = f"{threshold / (1 + threshold)} * (a.size + b.size) - 1e-6"
     return (
         f"a.size >= {threshold} * b.size - 1e-6 AND b.size >= {threshold} * a.size - 1e-6 "
-        f"AND least(a.place, b.place) + least(a.size - a.place, b.size - b.place) >= {needed} "
+        f"AND least(a.size - a.place, b.size - b.place) >= {needed} "
         f"AND (a.size + b.size - bit_count(a.even ^ b.even) - bit_count(a.odd ^ b.odd)) / 2 >= {needed}"
     )
 
@@ -133,12 +135,12 @@ def repeated_lines(documents: DataFrame, threshold: float, least_words: int) ->
     near = stored(rare.alias("a").join(rare.alias("b"), other, "left_semi"), "candidates")
     sets = lines.withColumn("same", F.xxhash64("words")).join(near.select("same").distinct(), "same", "left_semi")
     sets = sets.groupBy("same").agg(F.min(F.struct("doc_id", "line", "words")).alias("first"))
-    whole = stored(near.distinct().join(sets, "same"), "compared")
+    whole = near.distinct().join(sets, "same")
     earlier = "struct(b.first.doc_id, b.first.line) < struct(a.first.doc_id, a.first.line)"
     shared = "size(array_intersect(a.first.words, b.first.words))"
     exact = F.expr(f"a.word = b.word AND {earlier} AND {possible(threshold)} AND {shared} >= {threshold / (1 + threshold)} * (a.size + b.size) - 1e-6")
     similar = whole.alias("a").join(whole.alias("b"), exact, "left_semi").select("first.doc_id", "first.line")
-    return equal.union(similar).distinct()
+    return equal.union(stored(similar, "similar")).distinct()
 
 
 def dedupe_lines(documents: DataFrame, threshold: float = 0.8, least_words: int = 5) -> DataFrame:
