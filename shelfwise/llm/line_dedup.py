@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shelfwise.llm.common import hashed_words, scrambled, sliced, stored
 
 #: Words are counted by hash in so many cells; rarity only orders them, so shared cells cost speed, not results.
-CELLS = 1 << 16
+CELLS = 1 << 20
 
 
 def word_sets(documents: DataFrame, least_words: int) -> DataFrame:
@@ -48,18 +48,18 @@ def _flat(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def word_counts(lines: DataFrame) -> np.ndarray:
-    """How many lines hold words of each cell, over all lines."""
+    """How many lines hold words of each cell, over all lines; 4 MB at any size of the input."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(CELLS, np.int64)
         for batch in batches:
             total += np.bincount(_flat(batch.column("words"))[1] % CELLS, minlength=CELLS)
         cells = np.flatnonzero(total)
-        yield pa.record_batch({"cell": pa.array(cells), "n": pa.array(total[cells])})
+        yield pa.record_batch({"cell": pa.array(cells.astype(np.int32)), "n": pa.array(total[cells])})
 
-    counts = np.zeros(CELLS, np.int64)
-    for cell, n in lines.select("words").mapInArrow(counted, "cell long, n long").groupBy("cell").agg(F.sum("n")).collect():
-        counts[cell] = n
+    counts = np.zeros(CELLS, np.int32)
+    cells = lines.select("words").mapInArrow(counted, "cell int, n long").groupBy("cell").agg(F.least(F.sum("n"), F.lit((1 << 31) - 1)).cast("int").alias("n")).toArrow()
+    counts[cells["cell"].to_numpy()] = cells["n"].to_numpy()
     return counts
 
 
@@ -81,7 +81,7 @@ def prefixes(lines: DataFrame, counts: np.ndarray, threshold: float) -> DataFram
             starts = np.cumsum(sizes) - sizes
             mixed = scrambled(words.astype(np.uint64))
             bits = [np.bitwise_xor.reduceat(np.where(mixed >> np.uint64(63) == k, np.uint64(1) << (mixed & np.uint64(63)), np.uint64(0)), starts) for k in (0, 1)]
-            rarity = np.minimum(counts[words % CELLS], (1 << 31) - 1).astype(np.uint64) << np.uint64(32) | words
+            rarity = counts[words % CELLS].astype(np.uint64) << np.uint64(32) | words
             order = np.lexsort((rarity, own))
             place = np.arange(len(order)) - starts[own]
             kept = place < (sizes - np.ceil(threshold * sizes - 1e-9).astype(int) + 1)[own]
