@@ -27,7 +27,11 @@ def _profiles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def fit_topics(documents: DataFrame, topics: int, sample: int) -> np.ndarray:
     """Centres of ``topics`` groups of texts with like words, from ``sample`` documents drawn by a hash of the id."""
-    rows = documents.select("doc_id", "text").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample).select("text").collect()
+    drawn = F.xxhash64("doc_id")
+    # Every task sends its first rows to the driver, so leave few more than the sample before sorting.
+    below = min(2 * sample / max(documents.count(), 1), 1.0)
+    few = documents.select("doc_id", "text").where(drawn <= min(int(below * 2**64) - 2**63, 2**63 - 1))
+    rows = few.orderBy(drawn, "doc_id").limit(sample).select("text").collect()
     profiles = _profiles(pa.array([r[0] for r in rows], pa.string()))[1]
     centres = [profiles[0] if len(profiles) else np.zeros(HASHED_WORDS)]
     while len(centres) < min(topics, len(profiles)):  # each next centre is the text least like those so far
