@@ -81,16 +81,6 @@ def _all_null(cols) -> "F.Column":
     return cond
 
 
-def typed_listings(df: DataFrame) -> DataFrame:
-    """Trim and parse every column of deduplicated raw rows (no rows dropped)."""
-    return df.select(*[v.alias(k) for k, v in _typed_columns(df).items()])
-
-
-def drop_rejected(typed: DataFrame, key: str = KEY) -> DataFrame:
-    """Drop rows null in every column, then rows without key or name."""
-    return typed.dropna(how="all").dropna(subset=[key, "name"])
-
-
 def clean_listings(raw: DataFrame, dedupe: bool = True, dedupe_after_trim: bool = False) -> DataFrame:
     """The cleaned catalog: one row per surviving raw row, typed as ``schemas.CLEAN``.
 

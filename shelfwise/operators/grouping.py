@@ -38,8 +38,3 @@ def mean_of(c) -> Column:
 def share(cond: Column) -> Column:
     """Share of rows for which ``cond`` holds (null counts as false)."""
     return F.avg(F.when(cond, 1.0).otherwise(0.0))
-
-
-def explode_genres(df: DataFrame, genres: Column, alias: str = "genre") -> DataFrame:
-    """One row per element of an array column of genres."""
-    return df.select("*", F.explode(genres).alias(alias))

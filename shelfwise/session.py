@@ -6,7 +6,6 @@ on a cluster must be shared storage (HDFS, S3, ...).  Only a local session
 with no such setting gets a fresh folder of its own.
 """
 
-import os
 import tempfile
 import uuid
 
@@ -49,16 +48,3 @@ def run_folder(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of ``job`` under the checkpoint root."""
     root = checkpoint_root(spark)
     return f"{root}/{job}/{uuid.uuid4().hex}"
-
-
-def join_path(*parts: str) -> str:
-    return "/".join(p.rstrip("/") for p in parts)
-
-
-def local_path(path: str) -> str:
-    """The local file-system path of ``file:`` or plain paths (for tests and notes)."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def exists_local(path: str) -> bool:
-    return os.path.exists(local_path(path))
