@@ -31,43 +31,86 @@ def matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
 
-def _best(ids: np.ndarray, units: np.ndarray, neighbours: int) -> list[np.ndarray]:
-    """For every vector of a group the ``neighbours`` most similar others: ids, their ids and the cosines."""
-    cosines = units @ units.T
-    np.fill_diagonal(cosines, -2)
-    cosines[ids[:, None] == ids] = -2
+def _connected(related: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric relation, which holds the diagonal, the first row that it is connected to."""
+    first = np.arange(len(related))
+    while True:
+        lower = np.where(related, first, len(first)).min(axis=1)
+        lower = lower[lower]
+        if np.array_equal(lower, first):
+            return first
+        first = lower
+
+
+def _nearest_of(cosines: np.ndarray, ids: np.ndarray, neighbours: int) -> list[np.ndarray]:
     k = min(neighbours, len(ids) - 1)
     near = np.argpartition(-cosines, k - 1, axis=1)[:, :k]
     found = [np.repeat(ids, k), ids[near].ravel(), np.take_along_axis(cosines, near, axis=1).ravel()]
     return [column[found[2] > -2] for column in found]
 
 
-def _local_joins(rows: DataFrame, neighbours: int) -> DataFrame:
-    """Compare the vectors (``id``, ``unit``) of each ``place`` among themselves, at most ``BLOCK`` at a time."""
+def _local_joins(rows: DataFrame, neighbours: int, threshold: float) -> DataFrame:
+    """Compare all vectors (``id``, ``own`` group, ``unit``) of each ``place`` with each other.
+
+    Returns for every vector its most similar others and the most similar ones
+    that no links connect it to.  Rows without a ``cosine`` name two groups that
+    links connect; they cover every link of the place, however many there are.
+    """
 
     def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in sorted_groups(batches, ["place"]):
-            for start in range(0, len(group), BLOCK):
-                part = group.slice(start, BLOCK)
-                if len(part) > 1:
-                    found = _best(part.column("id").to_numpy(), matrix(part.column("unit")), neighbours)
-                    yield pa.record_batch([pa.array(c) for c in found], ["a", "b", "cosine"])
-
-    placed = rows.repartition("place").sortWithinPartitions("place", "id")
+            if len(group) < 2:
+                continue
+            ids, own, units = group.column("id").to_numpy(), group.column("own").to_numpy(), matrix(group.column("unit"))
+            cosines = units @ units.T
+            first = _connected((cosines >= threshold) | (own[:, None] == own))
+            cosines[ids[:, None] == ids] = -2
+            found = [_nearest_of(cosines, ids, neighbours)]
+            if (first != np.arange(len(first))).any():
+                cosines[first[:, None] == first] = -2
+                found.append(_nearest_of(cosines, ids, neighbours))
+            yield pa.record_batch([pa.array(np.concatenate(c)) for c in zip(*found)], ["a", "b", "cosine"])
+            pairs = np.unique(np.stack([own, own[first]])[:, own != own[first]], axis=1)
+            if pairs.size:
+                yield pa.record_batch([pa.array(pairs[0]), pa.array(pairs[1]), pa.nulls(pairs.shape[1], pa.float64())], ["a", "b", "cosine"])
+
+    placed = rows.repartition("place").sortWithinPartitions("place")
     return placed.mapInArrow(joined, "a long, b long, cosine double")
 
 
-def _nearest(edges: DataFrame, neighbours: int) -> DataFrame:
-    """The ``neighbours`` most similar distinct neighbours of every vector."""
-    order = Window.partitionBy("a").orderBy(F.desc("cosine"), "b")
-    best = edges.groupBy("a", "b").agg(F.max("cosine").alias("cosine"))
-    return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= neighbours).drop("rank")
+def _dealt(rows: DataFrame, seed: int) -> DataFrame:
+    """Split each ``place`` of more than ``BLOCK`` rows at random, another way for each ``seed``."""
+    sizes = rows.groupBy("place").agg(F.count("*").alias("size")).where(F.col("size") > BLOCK)
+    part = F.pmod(F.xxhash64("id", "place", F.lit(seed)), F.ceil(F.col("size") * 1.25 / BLOCK))
+    return rows.join(sizes, "place", "left").withColumn("place", F.xxhash64("place", F.coalesce(part, F.lit(0)))).drop("size")
+
+
+def _grouped(rows: DataFrame, groups: DataFrame, column: str, name: str) -> DataFrame:
+    """Add the group of the vector in ``column`` as ``name``; a vector without links is its own."""
+    known = groups.select(F.col("node").alias(column), F.col("component").alias(name))
+    return rows.join(known, column, "left").withColumn(name, F.coalesce(name, column))
+
+
+def nearest(edges: DataFrame, groups: DataFrame, neighbours: int) -> DataFrame:
+    """The most similar neighbours of every vector inside its group, and as many outside it.
+
+    Lists that are full of links thus never hide what lies beyond them.  Outside,
+    two groups, or a group and a vector, know each other by their nearest
+    members, so a large group neither fills a list nor gathers at one vector.
+    """
+    best = edges.where("cosine IS NOT NULL").groupBy("a", "b").agg(F.max("cosine").alias("cosine"))
+    best = _grouped(_grouped(best, groups, "a", "of_a"), groups, "b", "of_b")
+    beyond = best.where("of_a != of_b").groupBy("a", "of_a", "of_b").agg(F.max(F.struct("cosine", "b")).alias("to"))
+    beyond = beyond.groupBy("of_a", F.col("to.b").alias("b")).agg(F.max(F.struct("to.cosine", "a")).alias("of"))
+    both = best.where("of_a = of_b").selectExpr("a", "b", "cosine", "true AS inside").union(beyond.selectExpr("of.a", "b", "of.cosine", "false"))
+    order = Window.partitionBy("a", "inside").orderBy(F.desc("cosine"), "b")
+    return both.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= neighbours).select("a", "b", "cosine")
 
 
-def first_graph(units: DataFrame, n: int, width: int, trees: int, neighbours: int) -> DataFrame:
-    """Neighbours within the leaves of random hyperplane trees; a large leaf is dealt out at random."""
+def compared_leaves(units: DataFrame, groups: DataFrame | None, n: int, width: int, trees: int, neighbours: int, threshold: float, seed: int) -> DataFrame:
+    """Local joins within the leaves of random hyperplane trees, other ones for each ``seed``."""
     depth = max(0, round(math.log2(max(1, n / LEAF))))
-    planes = np.random.default_rng(11).normal(size=(width, trees * depth)) if depth else np.zeros((width, 0))
+    planes = np.random.default_rng(seed).normal(size=(width, trees * depth)) if depth else np.zeros((width, 0))
 
     def leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         powers = 1 << np.arange(depth, dtype=np.int64)
@@ -78,17 +121,17 @@ def first_graph(units: DataFrame, n: int, width: int, trees: int, neighbours: in
             place = (sides * powers).sum(axis=2) * trees + np.arange(trees)
             yield pa.record_batch({"id": batch.column("vec_id"), "leaves": pa.array(list(place), pa.list_(pa.int64()))})
 
-    places = stored(units.mapInArrow(leaves, "id long, leaves array<long>").select("id", F.explode("leaves").alias("leaf")), "leaves")
-    sizes = places.groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK).alias("parts"))
-    dealt = places.join(sizes, "leaf").select("id", F.xxhash64("leaf", F.pmod(F.xxhash64("id", "leaf"), "parts")).alias("place"))
-    return _nearest(_local_joins(dealt.join(units.withColumnRenamed("vec_id", "id"), "id"), neighbours), neighbours)
+    places = stored(units.mapInArrow(leaves, "id long, leaves array<long>").select("id", F.explode("leaves").alias("place")), "leaves")
+    dealt = _dealt(places, seed)
+    dealt = _grouped(dealt, groups, "id", "own") if groups else dealt.withColumn("own", F.col("id"))
+    return _local_joins(dealt.join(units.withColumnRenamed("vec_id", "id"), "id"), neighbours, threshold)
 
 
-def refined(graph: DataFrame, units: DataFrame, neighbours: int) -> DataFrame:
+def refined(graph: DataFrame, groups: DataFrame, units: DataFrame, neighbours: int, threshold: float, seed: int) -> DataFrame:
     """One round of NN-descent: everything that has or is a neighbour of a vector meets at that vector."""
-    around = graph.select(F.col("a").alias("place"), F.col("b").alias("id")).union(graph.select(F.col("b").alias("place"), F.col("a").alias("id"))).distinct()
-    met = _local_joins(around.join(units.withColumnRenamed("vec_id", "id"), "id"), neighbours)
-    return _nearest(graph.union(met), neighbours)
+    around = graph.selectExpr("a AS place", "b AS id").union(graph.selectExpr("b AS place", "a AS id")).distinct()
+    met = _grouped(_dealt(around, seed), groups, "id", "own")
+    return _local_joins(met.join(units.withColumnRenamed("vec_id", "id"), "id"), neighbours, threshold)
 
 
 def recall(units: DataFrame, groups: DataFrame, threshold: float, sample: int) -> float:
@@ -130,10 +173,10 @@ def link_embeddings(vectors: DataFrame, threshold: float = 0.95, trees: int = 8,
 
     A first neighbour graph comes from random trees.  Rounds of NN-descent
     refine it until the links of ``audited`` vectors, compared with all others,
-    are connected in it to the ``target_recall``.  The short lists of vectors in
-    dense groups fill up with links; such lists are enlarged to the whole
-    connected group, which is compared in blocks, so that every link in it
-    counts while only counts leave a task.
+    are connected in it to the ``target_recall``.  Every link that a comparison finds connects its
+    ends, and each vector goes on looking for neighbours outside its connected
+    group.  In the end each group is compared in blocks, so that every link in
+    it counts while only counts leave a task.
 
     Returns a row for each vector: ``vec_id``, ``n_links`` (other vectors linked
     directly), ``component_id`` (smallest vector reachable by links) and
@@ -146,12 +189,15 @@ def link_embeddings(vectors: DataFrame, threshold: float = 0.95, trees: int = 8,
     everything = vectors.select("vec_id")
     if not n:
         return everything.selectExpr("vec_id", "0L AS n_links", "vec_id AS component_id", "true AS kept")
-    graph = stored(first_graph(units, n, width, trees, neighbours), "graph")
-    for _ in range(most_rounds):
-        graph = stored(refined(graph, units, neighbours), "graph")
-        groups = components(graph.where(F.col("cosine") >= threshold).select("a", "b"))
+    met = stored(compared_leaves(units, None, n, width, trees, neighbours, threshold, 11), "met")
+    groups = components(met.where("cosine IS NULL").select("a", "b"))
+    graph = stored(nearest(met, groups, neighbours), "graph")
+    for step in range(most_rounds):
+        met = stored(refined(graph, groups, units, neighbours, threshold, step), "met")
+        groups = components(groups.selectExpr("node AS a", "component AS b").union(met.where("cosine IS NULL").select("a", "b")))
         if recall(units, groups, threshold, audited) >= target_recall:
             break
+        graph = stored(nearest(graph.union(met), groups, neighbours), "graph")
     blocks = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     paired = (
         groups.join(blocks, "component")

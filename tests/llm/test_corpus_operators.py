@@ -168,6 +168,16 @@ def test_embedding_links_equal_brute_force(spark):
     assert link_embeddings(spark.createDataFrame([], "vec_id long, embedding array<double>")).count() == 0
 
 
+def test_links_between_dense_clumps_connect_them(spark):
+    random_values = np.random.default_rng(8)
+    one, across = np.eye(64)[0], np.eye(64)[1]
+    centres = [one] * 12 + [0.965 * one + np.sqrt(1 - 0.965**2) * across] * 12
+    clumps = np.array(centres) + 0.0025 * random_values.normal(size=(24, 64))
+    rows = [(i, v.tolist()) for i, v in enumerate([*clumps, *random_values.normal(size=(600, 64))])]
+    result = link_embeddings(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).where("vec_id < 24").collect()
+    assert {(r.n_links, r.component_id) for r in result} == {(23, 0)}
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs tokenizer files")
 def test_packing_keeps_every_token_once(documents, nothing):
     from tokenizers import Tokenizer
