@@ -135,21 +135,28 @@ def refined(graph: DataFrame, groups: DataFrame, units: DataFrame, neighbours: i
 
 
 def recall(units: DataFrame, groups: DataFrame, threshold: float, sample: int) -> float:
-    """Share of the links of ``sample`` vectors, found by comparing them with all, whose ends the graph connects."""
-    rows = units.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample).collect()
-    ids, wanted = np.array([r[0] for r in rows]), np.array([r[1] for r in rows])
+    """Average share of a vector's links, found by comparing it with all others, whose ends ``groups`` connects.
+
+    Averaged over the vectors that have links, of ``sample`` drawn from all and
+    of ``sample`` drawn from one vector a group; the lower average counts, so a
+    large group can't hide that small ones are missed.
+    """
+    rows = _grouped(units, groups, "vec_id", "own")
+    samples = [drawn.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample).collect() for drawn in (rows, rows.where("vec_id = own"))]
+    audited = list({r.vec_id: r for drawn in samples for r in drawn}.values())
+    ids, own, wanted = (np.array([r[c] for r in audited]) for c in ("vec_id", "own", "unit"))
 
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
                 other = batch.column("vec_id").to_numpy()
                 row, column = np.nonzero((wanted @ matrix(batch.column("unit")).T >= threshold) & (ids[:, None] != other))
-                yield pa.record_batch({"a": pa.array(ids[row]), "b": pa.array(other[column])})
+                yield pa.record_batch({"a": pa.array(ids[row]), "of_a": pa.array(own[row]), "b": pa.array(other[column])})
 
-    of = lambda name: groups.select(F.col("node").alias(name), F.col("component").alias(f"of_{name}"))
-    true = units.mapInArrow(links, "a long, b long").join(of("a"), "a", "left").join(of("b"), "b", "left")
-    n, found = true.agg(F.count("*"), F.count_if(F.expr("of_a = of_b"))).first()
-    return found / n if n else 1.0
+    true = _grouped(units.mapInArrow(links, "a long, of_a long, b long"), groups, "b", "of_b")
+    found = dict(true.groupBy("a").agg(F.avg(F.expr("double(of_a = of_b)"))).collect())
+    shares = [[found[r.vec_id] for r in drawn if r.vec_id in found] for drawn in samples]
+    return min(float(np.mean(s)) if s else 1.0 for s in shares)
 
 
 def _linked(rows: DataFrame, threshold: float) -> DataFrame:
@@ -173,7 +180,9 @@ def link_embeddings(vectors: DataFrame, threshold: float = 0.95, trees: int = 8,
 
     A first neighbour graph comes from random trees.  Rounds of NN-descent
     refine it until the links of ``audited`` vectors, compared with all others,
-    are connected in it to the ``target_recall``.  Every link that a comparison finds connects its
+    are connected in it to the ``target_recall``; a round that falls short is
+    followed by one with new trees as well, and a target still missed after
+    ``most_rounds`` is an error.  Every link that a comparison finds connects its
     ends, and each vector goes on looking for neighbours outside its connected
     group.  In the end each group is compared in blocks, so that every link in
     it counts while only counts leave a task.
@@ -192,12 +201,19 @@ def link_embeddings(vectors: DataFrame, threshold: float = 0.95, trees: int = 8,
     met = stored(compared_leaves(units, None, n, width, trees, neighbours, threshold, 11), "met")
     groups = components(met.where("cosine IS NULL").select("a", "b"))
     graph = stored(nearest(met, groups, neighbours), "graph")
+    reached = 0.0
     for step in range(most_rounds):
-        met = stored(refined(graph, groups, units, neighbours, threshold, step), "met")
+        found = refined(graph, groups, units, neighbours, threshold, step)
+        if step:
+            found = found.union(compared_leaves(units, groups, n, width, trees, neighbours, threshold, 11 + step))
+        met = stored(found, "met")
         groups = components(groups.selectExpr("node AS a", "component AS b").union(met.where("cosine IS NULL").select("a", "b")))
-        if recall(units, groups, threshold, audited) >= target_recall:
+        reached = recall(units, groups, threshold, audited)
+        if reached >= target_recall:
             break
         graph = stored(nearest(graph.union(met), groups, neighbours), "graph")
+    else:
+        raise RuntimeError(f"links are connected to {reached:.3f} after {most_rounds} rounds, below the target of {target_recall}; allow more rounds or trees")
     blocks = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     paired = (
         groups.join(blocks, "component")

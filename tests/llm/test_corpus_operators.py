@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfwise.llm import chat, fingerprints, licenses, main_text, page_templates, toxicity
-from shelfwise.llm.embedding_links import link_embeddings
+from shelfwise.llm.embedding_links import link_embeddings, recall
 from shelfwise.llm.jaccard_join import near_duplicates, prefix_length
 from shelfwise.llm.line_dedup import dedupe_lines
 from shelfwise.llm.mixing import mix_documents
@@ -178,6 +178,17 @@ def test_links_between_dense_clumps_connect_them(spark):
     assert {(r.n_links, r.component_id) for r in result} == {(23, 0)}
 
 
+def test_a_large_group_does_not_hide_missed_pairs(spark):
+    values = np.random.default_rng(6).normal(size=(200, 64))
+    vectors = [*np.repeat(values[:1], 300, axis=0), *np.repeat(values[1:], 2, axis=0)]
+    rows = [(i, (v / np.linalg.norm(v)).tolist()) for i, v in enumerate(vectors)]
+    units = spark.createDataFrame(rows, "vec_id long, unit array<double>")
+    groups = spark.range(300).selectExpr("id AS node", "0L AS component")
+    assert recall(units, groups, 0.95, 100) < 0.1
+    with pytest.raises(RuntimeError, match="below the target"):
+        link_embeddings(units.withColumnRenamed("unit", "embedding"), target_recall=1.1, most_rounds=1)
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs tokenizer files")
 def test_packing_keeps_every_token_once(documents, nothing):
     from tokenizers import Tokenizer
