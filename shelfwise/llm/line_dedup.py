@@ -16,19 +16,22 @@ from shelfwise.llm.common import hashed_words, scrambled, sliced, stored
 CELLS = 1 << 20
 
 
-def word_sets(documents: DataFrame, least_words: int) -> DataFrame:
-    """``doc_id``, ``line`` (from 0) and distinct word hashes of every line with at least ``least_words`` of them."""
+def word_sets(documents: DataFrame, least_words: int, least_bytes: int) -> DataFrame:
+    """``doc_id``, ``line`` (from 0) and distinct word hashes of every line with at least ``least_words`` of them or ``least_bytes``."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
             lists = pc.split_pattern(batch.column("text").fill_null(""), "\n")
             sizes = pc.list_value_length(lists).to_numpy(zero_copy_only=False)
-            starts, words = hashed_words(lists.flatten())
+            texts = lists.flatten()
+            starts, words = hashed_words(texts)
             own = np.repeat(np.arange(len(starts) - 1, dtype=np.uint64), np.diff(starts))
             both = np.unique(own << np.uint64(32) | words >> np.uint64(32))
             counts = np.bincount((both >> np.uint64(32)).astype(np.int64), minlength=len(starts) - 1)
-            rows = np.flatnonzero(counts >= least_words)
-            kept = (counts >= least_words)[(both >> np.uint64(32)).astype(np.int64)]
+            long = pc.binary_length(pc.utf8_trim_whitespace(texts)).to_numpy(zero_copy_only=False) >= least_bytes
+            wanted = (counts >= least_words) | long & (counts > 0)
+            rows = np.flatnonzero(wanted)
+            kept = wanted[(both >> np.uint64(32)).astype(np.int64)]
             offsets = np.concatenate([[0], np.cumsum(counts[rows])]).astype(np.int32)
             yield pa.record_batch(
                 {
@@ -116,20 +119,21 @@ def possible(threshold: float) -> str:
     )
 
 
-def repeated_lines(documents: DataFrame, threshold: float, least_words: int) -> DataFrame:
+def repeated_lines(documents: DataFrame, threshold: float, least_words: int, least_bytes: int) -> DataFrame:
     """``doc_id`` and ``line`` of every line that is similar to an earlier one, by document, then line.
 
     Lines of equal words are found by grouping and the first of them stands for
-    all.  A first join keeps the sets of words that have a possible partner at
+    all; those of fewer than ``least_words`` are compared in no other way.  A first join keeps the sets of words that have a possible partner at
     all, a second compares them.
     Both stop at a line's first partner and return no pairs, so a line with
     very many variants costs one row a word.
     """
-    lines = stored(word_sets(documents, least_words), "lines")
+    lines = stored(word_sets(documents, least_words, least_bytes), "lines")
     places = lines.select(F.xxhash64("words").alias("same"), F.struct("doc_id", "line").alias("at"))
     firsts = places.groupBy("same").agg(F.min("at").alias("first"))
     equal = places.join(firsts, "same").where("at != first").select("at.doc_id", "at.line")
 
+    lines = lines.where(F.size("words") >= least_words)
     rare = stored(prefixes(lines, word_counts(lines), threshold), "prefixes")
     other = F.expr(f"a.word = b.word AND a.same != b.same AND {possible(threshold)}")
     near = stored(rare.alias("a").join(rare.alias("b"), other, "left_semi"), "candidates")
@@ -143,20 +147,23 @@ def repeated_lines(documents: DataFrame, threshold: float, least_words: int) ->
     return equal.union(stored(similar, "similar")).distinct()
 
 
-def dedupe_lines(documents: DataFrame, threshold: float = 0.8, least_words: int = 5) -> DataFrame:
+def dedupe_lines(documents: DataFrame, threshold: float = 0.8, least_words: int = 5, least_bytes: int = 20) -> DataFrame:
     """Take out every line whose set of words is similar to that of an earlier line.
 
     Lines stand between line breaks and are ordered by ``doc_id``, then place.
     Words are lower case, between white space; two lines are similar if the
     Jaccard similarity of their words is at least ``threshold``.  Lines of
-    fewer than ``least_words`` distinct words, empty ones too, always stay.
+    fewer than ``least_words`` distinct words go only if an earlier line has the
+    same words, so paragraphs written without spaces count too.  If they are also
+    shorter than ``least_bytes`` in UTF-8, as empty ones are, they always stay:
+    such lines repeat by chance.
 
     Returns ``documents`` with the remaining ``text`` and ``removed_lines``,
     which replaces a column of that name.  A document that repeats others
     entirely keeps an empty text; null texts stay null.  Documents that share a
     ``doc_id`` lose the same lines.
     """
-    removed = repeated_lines(documents, threshold, least_words).groupBy("doc_id").agg(F.collect_list("line").alias("removed"))
+    removed = repeated_lines(documents, threshold, least_words, least_bytes).groupBy("doc_id").agg(F.collect_list("line").alias("removed"))
     kept = F.expr("array_join(filter(split(text, '\n'), (l, i) -> NOT array_contains(removed, cast(i AS bigint))), '\n')")
     return (
         documents.drop("removed_lines", "removed")

@@ -71,16 +71,17 @@ def test_prefix_is_shortened_until_recall_is_met():
 def test_line_dedup_equals_brute_force(spark, nothing):
     rng = random.Random(5)
     base = [" ".join(words(rng, rng.randint(1, 30))) for _ in range(60)]
-    base += [f"{line} extra" for line in base[:30]] + ["", "a b c d", "a b c d"]
+    base += [f"{line} extra" for line in base[:30]] + ["", "a b c d", "a b c d", "All rights reserved.", "同じ段落が何度も現れる。"]
     rows = [(i, None if i == 9 else "\n".join(rng.choices(base, k=rng.randint(1, 8))), "clash") for i in range(40)]
     seen, expected = [], {}
     for i, text, _ in rows:
         kept = []
         for line in (text or "").split("\n"):
             w = set(line.lower().split())
-            if len(w) < 5 or not any(len(w & v) >= 0.8 * len(w | v) for v in seen):
+            compared = len(w) >= 5 or len(line.encode()) >= 20
+            if not compared or not any(w == v or min(len(w), len(v)) >= 5 and len(w & v) >= 0.8 * len(w | v) for v in seen):
                 kept.append(line)
-            if len(w) >= 5:
+            if compared:
                 seen.append(w)
         expected[i] = None if text is None else "\n".join(kept)
     frame = spark.createDataFrame(rows, "doc_id long, text string, removed_lines string").repartition(5)
