@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from shelfwise.llm import chat, fingerprints, licenses, main_text, page_templates, toxicity
 from shelfwise.llm.embedding_links import link_embeddings, recall
 from shelfwise.llm.jaccard_join import near_duplicates, prefix_length
@@ -222,3 +223,13 @@ def test_main_text_of_unseen_layouts():
 @pytest.mark.parametrize("page", [None, "", "<", "<p", "<a title='\">x", "<script>var a = 1;", "<p>cut &am", "</div></div>"])
 def test_broken_pages_do_not_fail(page):
     assert isinstance(main_text.fit_main_text().main_text(page), str)
+
+
+def test_documents_without_an_id_stay_and_repeated_ones_go(spark):
+    rng = random.Random(12)
+    one, two, three, four = (" ".join(words(rng, 40)) for _ in range(4))
+    rows = [(1, one), (1, one), (None, two), (None, three), (None, three), (2, four), (2, " ".join(words(rng, 40))), (3, None)]
+    frame = spark.createDataFrame([(i, t, "en", "a", 1) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    found = corpus_pipeline.drop_near_duplicates(spark, corpus_pipeline.identified(frame), "").collect()
+    assert sorted(r.text or "" for r in found) == sorted({t or "" for _, t in rows})
+    assert len({r.doc_id for r in found}) == len(found) and {1, 2, 3} <= {r.doc_id for r in found}
