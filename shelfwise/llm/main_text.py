@@ -16,12 +16,16 @@ from shelfwise.llm.common import sliced
 from shelfwise.llm.page_templates import labelled_pages
 
 #: Elements whose content is never text, of which those that hold no elements end at their own closing tag only.
-HIDDEN = {"script", "style", "noscript", "template", "svg", "math", "iframe", "object", "canvas", "head"}
+HIDDEN = {"script", "style", "noscript", "template", "svg", "iframe", "object", "canvas", "head", "annotation", "annotation-xml"}
 RAW = {"script", "style", "iframe"}
+#: Elements that can stand in the head of a page; any other one, and any text, ends it.
+IN_HEAD = {"title", "meta", "link", "base", "style", "script", "noscript", "template"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 #: Elements that run on within a block; every other tag starts a new one.
 INLINE = set(
-    "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split()
+    "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp small span strike strong sub sup time tt u var wbr"
+    " math semantics mi mn mo ms mtext mspace mrow mfrac msqrt mroot mstyle merror mpadded mphantom menclose mfenced msub msup msubsup"
+    " munder mover munderover mmultiscripts mprescripts mtable mtr mtd annotation annotation-xml".split()
 )
 MARKUP = re.compile(
     r"<!--.*?(?:-->|$)|<!\[CDATA\[.*?(?:\]\]>|$)|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*'|[\"'])*+)(?:>|$)", re.DOTALL
@@ -53,6 +57,8 @@ def leaf_blocks(page: str) -> list[Block]:
     while at <= len(page):
         tag = MARKUP.search(page, at)
         text = page[at : tag.start() if tag else len(page)]
+        if stack and stack[-1][0] == "head" and text.strip():
+            leave(len(stack) - 1)
         if text and not hidden:
             if not parts or not any(map(str.strip, parts)):
                 path = tuple(names for _, names in stack)
@@ -70,7 +76,10 @@ def leaf_blocks(page: str) -> list[Block]:
         if tag[1]:
             depth = next((k for k in range(len(stack) - 1, -1, -1) if stack[k][0] == name), len(stack))
             leave(depth)
-        elif name == "br":
+            continue
+        if name and name not in IN_HEAD and stack and stack[-1][0] == "head":
+            leave(len(stack) - 1)
+        if name == "br":
             parts.append(" ")
         elif name and name not in VOID and not tag[3].endswith("/"):
             if name == "body":

@@ -225,6 +225,19 @@ def test_broken_pages_do_not_fail(page):
     assert isinstance(main_text.fit_main_text().main_text(page), str)
 
 
+def test_pages_without_optional_tags_keep_their_article():
+    sentence = "The river had risen overnight and the lower fields were under water. "
+    article = "".join(f"<p>{sentence * 4}" for _ in range(4))
+    page = f"<html><head><title>T</title><script>var a = '<p>';</script>{article}"
+    assert main_text.fit_main_text().main_text(page).count("river") == 16
+    assert [text for text, _, _ in main_text.leaf_blocks("<head><title>T</title>Plain text")] == ["Plain text"]
+
+
+def test_formulas_stay_in_their_paragraph():
+    formula = "<math><semantics><mrow><mi>a</mi><mo>=</mo><mn>2</mn></mrow><annotation>a = 2</annotation></semantics></math>"
+    assert [text for text, _, _ in main_text.leaf_blocks(f"<p>Let {formula} hold.</p>")] == ["Let a=2 hold."]
+
+
 def test_documents_without_an_id_stay_and_repeated_ones_go(spark):
     rng = random.Random(12)
     one, two, three, four = (" ".join(words(rng, 40)) for _ in range(4))
