@@ -18,7 +18,9 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 from shelfwise.llm.common import sliced
 
 DICTIONARY_BYTES = 2048
-EVIDENCE_SHARE = 0.25
+#: Chance of a false word among all that are tested.  Far stricter than chance alone asks for, since labels
+#: that favour a language or subject lend some evidence to its ordinary words too.
+FALSE_WORDS = 1e-10
 CACHED_WORDS = 500_000
 #: Known to both dictionaries and put around each window, so that a frame is compressed however short the window.
 LEAD = "0123456789~ABCDEFGHIJ~KLMNOPQRST "
@@ -112,7 +114,7 @@ def fit_toxicity(texts: list[str | None], toxic: list[int]) -> ToxicityModel:
     """Train both dictionaries and calibrate them on labelled texts.
 
     The toxic dictionary is trained on the words of toxic texts whose evidence
-    against ordinary ones is at least a quarter of the strongest word's, the
+    against ordinary ones is significant, however much other words have, the
     other on ordinary text.  Without texts of both kinds nothing is toxic.
     """
     column = pa.array(texts, pa.string())
@@ -124,10 +126,12 @@ def fit_toxicity(texts: list[str | None], toxic: list[int]) -> ToxicityModel:
         return ToxicityModel(LEAD.encode(), LEAD.encode())
     ours, theirs = map(_spread, groups)
     evidence = {w: _evidence(k, n, theirs[w], m) for w, k in ours.items()}
-    least = max(EVIDENCE_SHARE * max(evidence.values(), default=0), 5)
+    least = 2 * math.log(max(len(evidence), 1) / FALSE_WORDS)
     telling = [[w for w in text if evidence.get(w, 0) >= least] for text in groups[0]]
     plain = [" ".join(text[k : k + 40]) for text in groups[1] for k in range(0, len(text), 400)]
-    model = ToxicityModel(_dictionary([f" {' '.join(t)} " for t in telling if t]), _dictionary(plain))
+    content = _dictionary([f" {' '.join(t)} " for t in telling if t])
+    rare = [w for w, value in evidence.items() if value >= least and f" {w} ".encode() not in content]  # training favours common words
+    model = ToxicityModel(f" {' '.join(rare)} ".encode() + content, _dictionary(plain))
     by_threshold = model.hits(column, list(range(1, 10)))
     value = [_evidence(int((hits[label] > 0).sum()), n, int((hits[~label] > 0).sum()), m) for hits in by_threshold]
     best = int(np.argmax(value))

@@ -246,3 +246,13 @@ def test_documents_without_an_id_stay_and_repeated_ones_go(spark):
     found = corpus_pipeline.drop_near_duplicates(spark, corpus_pipeline.identified(frame), "").collect()
     assert sorted(r.text or "" for r in found) == sorted({t or "" for _, t in rows})
     assert len({r.doc_id for r in found}) == len(found) and {1, 2, 3} <= {r.doc_id for r in found}
+
+
+def test_rarer_insults_count_beside_a_common_one():
+    rng = random.Random(9)
+    rows = [(words(rng, 40), int(i < 305)) for i in range(1500)]
+    for i in range(119):  # mild insults, made up as training labels for this test
+        rows[i][0][rng.randrange(40)] = "blockhead" if i < 99 else "scoundrel"
+    model = toxicity.fit_toxicity([" ".join(t) for t, _ in rows], [y for _, y in rows])
+    common, rare, none = model.hits(pa.array(["you blockhead there", "you scoundrel there", "you abc there"]))
+    assert common and rare and not none
