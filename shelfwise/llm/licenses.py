@@ -25,35 +25,51 @@ EQUIVALENT = {
 
 #: Known licences beyond this number are joined by a shuffle of digests instead of being sent to every executor.
 MOST_BROADCAST = 100_000
-COPYRIGHT_LINE = r"(?m)^\W*(?:copyright (?:\(c\)|©|\d|<)|\(c\)|©|all rights reserved).*$"
+#: Words that follow a copyright statement where a licence stands on one line with it.
+OPENING = r"\b(?:permission (?:is|to)|redistribution and use|this (?:software|program|library)|licen[sc]ed under|everyone is permitted)\b"
+COPYRIGHT = (
+    rf"(?m)^\W*(?:copyright (?:\(c\)|©|\d|<)|\(c\)(?=[^\n]*\b(?:19|20)\d\d\b)|©|all rights reserved).*?(?={OPENING}|$)"
+    rf"|\bcopyright (?:\(c\)|©|\d)[^\n]{{0,200}}?(?=\s*{OPENING})"
+)
+#: What follows it in a licence explains how to apply it, and is often left out.
+LAST_WORDS = "END OF TERMS AND CONDITIONS"
 
 
 def canonical_lines(text: Column) -> Column:
-    """The wording of a text by line: lower case, without copyright lines, punctuation and spelling variants."""
-    kept = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), COPYRIGHT_LINE, "")
-    words = F.concat(F.lit(" "), F.regexp_replace(kept, r"[^\p{L}\p{N}\n]+", " "), F.lit(" "))
+    """The wording of a text by line: lower case, without copyright statements and punctuation."""
+    kept = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), COPYRIGHT, "")
+    words = F.regexp_replace(kept, r"[^\p{L}\p{N}\n]+", " ")
+    return F.filter(F.transform(F.split(words, "\n"), lambda line: F.trim(line)), lambda line: line != "")
+
+
+def usual_spelling(words: Column) -> Column:
+    """One spelling for each of ``EQUIVALENT``, also where a line break stood within it."""
+    words = F.concat(F.lit(" "), words, F.lit(" "))
     for variant, usual in EQUIVALENT.items():
         words = F.replace(words, F.lit(f" {variant} "), F.lit(f" {usual} "))
-    return F.filter(F.transform(F.split(words, "\n"), lambda line: F.trim(line)), lambda line: line != "")
+    return F.trim(words)
 
 
 def digests(text: Column) -> Column:
     """Digests of the whole canonical text, then of each line of it."""
     lines = F.transform(F.array(canonical_lines(text)), lambda lines: F.concat(F.array(F.array_join(lines, " ")), lines))
-    return F.transform(F.get(lines, F.lit(0)), lambda unit: F.sha2(unit, 256))
+    return F.transform(F.get(lines, F.lit(0)), lambda unit: F.sha2(usual_spelling(unit), 256))
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
     """``license`` and ``text`` of the licences that come with the library, notices that name one included.
 
     Each file in ``license_texts`` is named for its licence; a line of three
-    dashes separates its full text from the notices.
+    dashes separates its full text from the notices, one of three equals signs
+    ends a heading.  A text counts without a heading and with each of them, and
+    also without what follows its terms.
     """
-    rows = [
-        (path.stem, text.strip())
-        for path in sorted((Path(__file__).parent / "license_texts").glob("*.txt"))
-        for text in path.read_text(encoding="utf-8").split("\n---\n")
-    ]
+    rows = []
+    for path in sorted((Path(__file__).parent / "license_texts").glob("*.txt")):
+        for section in path.read_text(encoding="utf-8").split("\n---\n"):
+            *headings, body = section.split("\n===\n")
+            terms, end, _ = body.partition(LAST_WORDS)
+            rows += [(path.stem, f"{heading}\n{text}".strip()) for text in {body: 0, terms + end: 0} for heading in ["", *headings]]
     return spark.createDataFrame(rows, "license string, text string")
 
 

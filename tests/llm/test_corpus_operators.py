@@ -248,6 +248,16 @@ def test_documents_without_an_id_stay_and_repeated_ones_go(spark):
     assert len({r.doc_id for r in found}) == len(found) and {1, 2, 3} <= {r.doc_id for r in found}
 
 
+def test_full_licenses_are_found_however_they_are_laid_out(spark):
+    known = licenses.known_licenses(spark)
+    mit = (Path(licenses.__file__).parent / "license_texts/MIT.txt").read_text().split("\n---\n")[0].split("\n===\n")[-1]
+    apache = (Path(licenses.__file__).parent / "license_texts/Apache-2.0.txt").read_text().split("\n---\n")[0].replace("\n===\n", "\n\n")
+    line = f"Copyright (c) 2020 Some Body {' '.join(mit.split())}"
+    rows = [f"MIT License\n\nCopyright (c) 2020 Some Body\n\n{mit}", line, f"MIT License {line}", apache, apache.partition("APPENDIX")[0], " ".join(apache.split())]
+    found = licenses.scan_licenses(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string"), known).collect()
+    assert [r.license for r in sorted(found, key=lambda r: r.doc_id)] == ["MIT"] * 3 + ["Apache-2.0"] * 3
+
+
 def test_rarer_insults_count_beside_a_common_one():
     rng = random.Random(9)
     rows = [(words(rng, 40), int(i < 305)) for i in range(1500)]
