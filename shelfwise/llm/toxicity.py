@@ -148,10 +148,31 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     return float(beta[0]), max(0.0, float(beta[1]))
 
 
-def train_toxicity(labelled: DataFrame, rows_per_label: int = 1500) -> ToxicityModel:
-    """Fit on at most ``rows_per_label`` rows (``doc_id``, ``text``, ``toxic``) of either label, drawn by a hash of the id."""
-    rows = [labelled.where(F.col("toxic") == kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows_per_label).select("text", "toxic") for kind in (0, 1)]
-    table = rows[0].union(rows[1]).toPandas()
+def drawn_labels(labels: DataFrame, rows_per_label: int) -> DataFrame:
+    """At most ``rows_per_label`` rows of either label, drawn by a hash of the id.
+
+    The rows of each label are counted first, so that only about twice as many
+    as are wanted reach the final sort, however many tasks read the labels.
+    """
+    counts = dict(labels.groupBy("toxic").count().collect())
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / F.lit(1 << 30)
+    drawn = [
+        labels.where((F.col("toxic") == kind) & (place <= 2 * rows_per_label / max(counts.get(kind, 0), 1))).orderBy(place, "doc_id").limit(rows_per_label)
+        for kind in (0, 1)
+    ]
+    return drawn[0].union(drawn[1])
+
+
+def train_toxicity(documents: DataFrame, labels: DataFrame, rows_per_label: int = 1500) -> ToxicityModel:
+    """Fit on the texts of at most ``rows_per_label`` labelled documents of either kind.
+
+    ``labels`` has ``doc_id`` and ``toxic`` (0 or 1).  The sample is drawn from
+    the labels of known documents; only then are its texts fetched, by a
+    broadcast of its ids, so no other text moves.
+    """
+    known = labels.where("toxic IS NOT NULL").select("doc_id", "toxic").join(documents.select("doc_id"), "doc_id", "left_semi")
+    sample = documents.select("doc_id", "text").join(F.broadcast(drawn_labels(known, rows_per_label)), "doc_id")
+    table = sample.orderBy("doc_id").select("text", "toxic").toPandas()
     return fit_toxicity([t if isinstance(t, str) else None for t in table["text"]], table["toxic"].tolist())
 
 
@@ -171,11 +192,9 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     return documents.mapInArrow(scored, StructType([*documents.schema, StructField("toxicity", DoubleType())]))
 
 
-def labelled_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The labelled documents that a model may learn from; ids of remainder 1 are held out."""
-    documents = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
-    labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "toxic").where("toxic IS NOT NULL")
-    return documents.join(labels.where(~held_out()), "doc_id")
+def training_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The labels that a model may learn from; ids of remainder 1 are held out."""
+    return spark.read.parquet(f"{sf_dir}/labels.parquet").where(~held_out())
 
 
 def held_out():
@@ -184,8 +203,8 @@ def held_out():
 
 def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A toxicity score for every document, from a model that a third of the labels never reach."""
-    model = train_toxicity(labelled_documents(spark, sf_dir))
     documents = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
+    model = train_toxicity(documents, training_labels(spark, sf_dir))
     return score_toxicity(documents, model).select(
         "doc_id", held_out().alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.7).cast("int").alias("predicted")
     )
