@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import os
-import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +22,9 @@ class WordTokenizer:
     """Token ids of texts under a tokenizer that drops white space between words.
 
     Such a tokenizer treats every run of other characters by itself, so each
-    distinct run is encoded once and its ids are looked up from then on.  Up
-    to ``CACHED_WORDS`` runs are remembered between batches.
+    distinct run is encoded once.  The ids of all known runs lie in one array,
+    from which a batch gathers its own.  About ``CACHED_WORDS`` runs are
+    remembered between batches.
     """
 
     def __init__(self, path: str, end_id: int):
@@ -35,40 +36,56 @@ class WordTokenizer:
         self.kind = np.dtype("<u2" if size <= 1 << 16 else "<u4")
         self.closing = np.zeros(size, bool)
         self.closing[[i for word, i in vocabulary.items() if word.endswith("</w>")]] = True
-        self.end = np.array([end_id], self.kind).tobytes()
-        self.known: dict[str, bytes] = {}
+        self.end_id = end_id
+        self._forget()
 
-    def encoded(self, texts: pa.Array) -> list[bytes]:
-        """The ids of every text and the end id, as little-endian integers of type ``kind``."""
+    def _forget(self) -> None:
+        """Know only the end of a text, as entry 0."""
+        self.places: dict[str, int] = {}
+        self.ids, self.ends = np.array([self.end_id], self.kind), np.array([0, 1])
+
+    def encoded(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Where the ids of each text end, its end id included, and all ids."""
         # A comma or full stop between a letter and white space is a word of its own.
-        plain = pc.replace_substring_regex(pc.ascii_lower(texts.fill_null("")), r"([a-z])([.,])(\s|$)", r"\1 \2\3")
+        plain = pc.replace_substring_regex(pc.ascii_lower(texts.fill_null("")), r"(\pL)([.,])(\s|$)", r"\1 \2\3")
         lists = pc.ascii_split_whitespace(plain)
         words = lists.flatten().dictionary_encode()
-        ids = self._looked_up(words.dictionary.to_pylist())
-        codes = words.indices.to_numpy(zero_copy_only=False)
-        ends = np.cumsum(pc.list_value_length(lists).to_numpy(zero_copy_only=False), dtype=np.int64).tolist()
-        return [b"".join([*map(ids.__getitem__, codes[a:b].tolist()), self.end]) for a, b in zip([0, *ends], ends)]
-
-    def _looked_up(self, words: list[str]) -> list[bytes]:
-        fresh = [w for w in words if w not in self.known]
-        letters = [w for w in fresh if w.isalpha()]
-        new: dict[str, bytes] = {}
+        if len(self.places) > CACHED_WORDS:
+            self._forget()
+        places = self._places(words.dictionary.to_numpy(zero_copy_only=False).tolist())[words.indices.to_numpy(zero_copy_only=False)]
+        word_ends = np.cumsum(pc.list_value_length(lists).to_numpy(zero_copy_only=False), dtype=np.int64)
+        places = np.insert(places, word_ends, 0)
+        starts, sizes = self.ends[places], np.diff(self.ends)[places]
+        after = np.cumsum(sizes)
+        ids = self.ids[np.repeat(starts - (after - sizes), sizes) + np.arange(after[-1] if len(after) else 0)]
+        return after[word_ends + np.arange(len(word_ends))], ids
+
+    def _places(self, words: list[str]) -> np.ndarray:
+        """The entry of each distinct word; new words are encoded first."""
+        fresh = [w for w in words if w not in self.places]
+        rest = [w for w in fresh if not w.isalpha()]
+        letters = [w for w in fresh if w.isalpha() and not w.isascii()]
+        order = [w for w in fresh if w.isascii() and w.isalpha()]
+        # Plain letters reach the tokenizer's model as they are.
+        found = [[token.id for token in self.tokenizer.model.tokenize(w)] for w in order]
+        ids, sizes = [self.ids], [np.diff(self.ends)]
         for start in range(0, len(letters), 2048):
             part = letters[start : start + 2048]
-            ids = np.array(self.tokenizer.encode(" ".join(part), add_special_tokens=False).ids, self.kind)
-            ends = (np.flatnonzero(self.closing[ids]) + 1) * self.kind.itemsize
+            joined = np.array(self.tokenizer.encode(" ".join(part), add_special_tokens=False).ids, self.kind)
+            ends = (np.flatnonzero(self.closing[joined]) + 1).tolist()
             if len(ends) == len(part):
-                data, ends = ids.tobytes(), ends.tolist()
-                new.update(zip(part, [data[a:b] for a, b in zip([0, *ends], ends)]))
-        rest = [w for w in fresh if w not in new]
+                found += [joined[a:b] for a, b in zip([0, *ends], ends)]
+                order += part
+            else:
+                rest += part
         for start in range(0, len(rest), 2048):
-            part = rest[start : start + 2048]
-            for word, one in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                new[word] = np.array(one.ids, self.kind).tobytes()
-        found = [new[w] if w in new else self.known[w] for w in words]
-        if len(self.known) + len(new) <= CACHED_WORDS:
-            self.known.update(new)
-        return found
+            found += [one.ids for one in self.tokenizer.encode_batch_fast(rest[start : start + 2048], add_special_tokens=False)]
+        order += rest
+        ids.append(np.fromiter(chain.from_iterable(found), self.kind))
+        sizes.append(np.fromiter(map(len, found), np.int64, len(found)))
+        self.places.update(zip(order, range(len(self.ends) - 1, len(self.ends) - 1 + len(order))))
+        self.ids, self.ends = np.concatenate(ids), np.concatenate([[0], np.cumsum(np.concatenate(sizes))])
+        return np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))
 
 
 def tokenized(documents: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
@@ -79,20 +96,20 @@ def tokenized(documents: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
         encoder = WordTokenizer(tokenizer, end_id)
         part, width, before = TaskContext.get().partitionId(), encoder.kind.itemsize, 0
         for batch in sliced(batches):
-            ids = encoder.encoded(batch.column("text"))
-            tokens = np.fromiter(map(len, ids), np.int64, len(ids)) // width
-            ends = before + np.cumsum(tokens)
+            ends, ids = encoder.encoded(batch.column("text"))
+            tokens = np.diff(ends, prepend=0)
+            bytes_before = pa.py_buffer((np.concatenate([[0], ends]) * width).astype(np.int32))
             yield pa.record_batch(
                 {
                     "doc_id": batch.column("doc_id"),
-                    "part": pa.array(np.full(len(ids), part, np.int64)),
-                    "before": pa.array(ends - tokens),
+                    "part": pa.array(np.full(len(ends), part, np.int64)),
+                    "before": pa.array(before + ends - tokens),
                     "tokens": pa.array(tokens),
-                    "ids": pa.array(ids, pa.binary()),
-                    "width": pa.array(np.full(len(ids), width, np.int32)),
+                    "ids": pa.Array.from_buffers(pa.binary(), len(ends), [None, bytes_before, pa.py_buffer(ids)]),
+                    "width": pa.array(np.full(len(ends), width, np.int32)),
                 }
             )
-            before = int(ends[-1])
+            before += int(ends[-1])
 
     schema = "doc_id long, part long, before long, tokens long, ids binary, width int"
     return documents.select("doc_id", "text").mapInArrow(tokens, schema)
