@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfwise.session import run_folder
 
@@ -112,3 +114,57 @@ def sorted_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterato
         last = [column[-1].as_py() for column in columns]
     if held:
         yield pa.concat_batches(held)
+
+
+#: Lower-case form of every byte that stands in a word, 0 for all others.
+_WORD_BYTES = np.array([b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 0 for b in range(256)], np.uint8)
+
+
+@dataclass
+class Words:
+    """The words of a batch of texts: runs of digits, letters and characters beyond ASCII, only A-Z lower-cased.
+
+    Those of text ``i`` are ``words[starts[i]:starts[i + 1]]``; word ``w`` covers
+    the bytes ``begins[w]`` to ``ends[w]`` of the text, and ``own[w]`` is its text.
+    """
+
+    words: pa.StringArray
+    starts: np.ndarray
+    begins: np.ndarray
+    ends: np.ndarray
+
+    @property
+    def own(self) -> np.ndarray:
+        return np.repeat(np.arange(len(self.starts) - 1), np.diff(self.starts))
+
+
+def plain_words(texts: pa.Array) -> Words:
+    """The words of every text; null texts have none."""
+    texts = texts.fill_null("")
+    offsets = np.frombuffer(texts.buffers()[1], np.int32, len(texts) + 1, 4 * texts.offset) if len(texts) else np.zeros(1, np.int32)
+    data = texts.buffers()[2] if len(texts) else None
+    plain = _WORD_BYTES[np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]]] if data else np.zeros(0, np.uint8)
+    edges = (offsets - offsets[0]).astype(np.int64)
+    inside = np.concatenate([[False], plain > 0, [False]])
+    joined = inside[1:] & inside[:-1]
+    joined[edges] = False
+    begins = np.flatnonzero(inside[1:-1] & ~joined[:-1])
+    ends = np.flatnonzero(inside[1:-1] & ~joined[1:]) + 1
+    places = np.concatenate([[0], np.cumsum(ends - begins)]).astype(np.int32)
+    words = pa.StringArray.from_buffers(len(begins), pa.py_buffer(places), pa.py_buffer(plain[plain > 0]))
+    starts = np.searchsorted(begins, edges)
+    before = edges[:-1].repeat(np.diff(starts))
+    return Words(words, starts, begins - before, ends - before)
+
+
+def bounded_blocks(items: DataFrame, key: str, most_chars: int) -> Iterator[list]:
+    """All rows of ``items`` (``key``, ``text``), fetched in blocks of about ``most_chars`` characters.
+
+    Rows are dealt to blocks by a hash, and the number of blocks follows from
+    the size of the table, so what the driver holds at once does not grow with it.
+    """
+    chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
+    blocks = -(-chars // most_chars)
+    for block in range(blocks):
+        if rows := items.where(F.pmod(F.xxhash64(key, "text"), F.lit(blocks)) == block).select(key, "text").collect():
+            yield rows
