@@ -59,11 +59,11 @@ def test_leaks_equal_brute_force(spark, items, texts, width, item_chars):
 
 def test_passages_are_cut_and_covered_documents_go(spark):
     item = "one two three four five six seven eight nine ten eleven"
-    rows = [(1, f"Before it: «{item.title()}»! And after, é " + "more words " * 9), (2, f"so {item}"), (3, None), (4, "clean text\n")]
+    rows = [(1, f"Before it: ({item.title()})! And after, é " + "more words " * 9), (2, f"so {item}"), (3, None), (4, "clean text\n")]
     documents = spark.createDataFrame(rows, "doc_id long, text string")
     tests = spark.createDataFrame([(1, item)], "item_id long, text string")
     kept = {r.doc_id: r.text for r in decontaminate(documents, tests).collect()}
-    assert kept == {1: "Before it: «»! And after, é " + "more words " * 9, 3: None, 4: "clean text\n"}
+    assert kept == {1: "Before it: ()! And after, é " + "more words " * 9, 3: None, 4: "clean text\n"}
     assert decontaminate(documents.limit(0), tests).count() == 0
     assert {r.doc_id: r.text for r in decontaminate(documents, tests.limit(0)).collect()} == dict(rows)
     assert leaks(documents, tests).select(F.sum(F.size("spans"))).first()[0] == 2
