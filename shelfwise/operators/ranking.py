@@ -60,6 +60,30 @@ def positions(df: DataFrame, *order: Column, partitions: int | None = None) -> D
     return placed.withColumn("_position", F.col("_local") + F.col("_offset")).drop("_part", "_local", "_offset", *keys)
 
 
+def running_totals(df: DataFrame, group: str, order: str, cols, partitions: int | None = None) -> DataFrame:
+    """``df`` with ``_total_<c>``: the sum of ``c`` over the row and all before it within ``group`` by ``order``.
+
+    Rows are range-partitioned on (group, order); each partition adds what the
+    group's earlier partitions hold.  ``order`` must not repeat within a group.
+    """
+    cols = list(cols)
+    ranged = _ranged(df, partitions, group, order)
+    sums = ranged.groupBy("_part", group).agg(*[F.sum(c).alias(f"_sum_{c}") for c in cols])
+    before = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sums.select("_part", group, *[F.coalesce(F.sum(f"_sum_{c}").over(before), F.lit(0)).alias(f"_before_{c}") for c in cols])
+    local = Window.partitionBy("_part", group).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    placed = ranged.withColumns({f"_local_{c}": F.sum(c).over(local) for c in cols}).join(offsets, ["_part", group])
+    totals = {f"_total_{c}": F.col(f"_local_{c}") + F.col(f"_before_{c}") for c in cols}
+    return placed.withColumns(totals).select(*df.columns, *totals)
+
+
+def exact_medians(df: DataFrame, group: str, value: str, partitions: int | None = None) -> DataFrame:
+    """Each group's exact median of the non-null ``value``: ``group`` and ``median``, the mean of the two middle values if there are two."""
+    ranks = value_ranks(df.where(F.col(value).isNotNull()).select(group, value), group, value, partitions)
+    middle = [F.max(F.when(F.col("_smaller") <= k, F.col(value))) for k in (F.floor((F.col("_group_size") - 1) / 2), F.floor(F.col("_group_size") / 2))]
+    return ranks.groupBy(group).agg(((middle[0] + middle[1]) / 2).alias("median"))
+
+
 def previous_in_group(df: DataFrame, group: str, order: str, cols, partitions: int | None = None) -> DataFrame:
     """``df`` with ``_has_prev`` and ``_prev_<c>``: the previous row's values within ``group`` by ``order``.
 

@@ -1,15 +1,15 @@
 """Expected results in SQL (DuckDB dialect): what the batch queries return.
 
 Each ``<name>.sql`` file is the final SELECT of one query; it reads the
-shared views ``clean``, ``features``, ``current_features`` and
-``requirements_one`` defined by the ``base_*.sql`` files, over tables
+shared views ``clean``, ``features``, ``current_features``,
+``requirements_one`` and ``captures`` defined by the ``base_*.sql`` files, over tables
 registered under their stored names.  Tests run these statements in
 DuckDB and compare them with the Spark queries.
 """
 
 from importlib import resources
 
-BASES = ("clean", "features", "current_features", "requirements_one")
+BASES = ("clean", "features", "current_features", "requirements_one", "captures")
 
 
 def _read(name: str) -> str:
