@@ -1,17 +1,30 @@
 """File round trips, document export and whole-chain runs."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from shelfwise import schemas
 from shelfwise.operators import exports as ex
 from shelfwise.operators import features as feat
 from shelfwise.operators import reports as rep
+from shelfwise.operators.cleaning import select_required
 from shelfwise.plans.catalog import write_clean_catalog
 from shelfwise.plans.exports import write_exports
+from shelfwise.plans.history import mean_by_requirement, unified
+from shelfwise.plans.models import classifier_scores
 from shelfwise.plans.tables import cleaned, featured
 from shelfwise.session import ensure_checkpoint_dir, run_folder
-from shelfwise.sources.files import read_csv, read_json_documents, write_csv, write_json_documents, write_text_lines
+from shelfwise.sources.files import (
+    drop_vector_columns,
+    read_csv,
+    read_json_documents,
+    write_csv,
+    write_json_documents,
+    write_text_lines,
+)
 
 
 def catalog_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -94,9 +107,71 @@ def _with_labels(correlations: DataFrame, labels: dict) -> DataFrame:
     return correlations.withColumn("label", mapping[F.col("feature")])
 
 
+#: Columns of the unified table that its reports and classifiers read.
+REPORT_COLUMNS = (
+    "app_id", "scraped_at", "genres", "price", "success_metric", "average_playtime", "positive_ratings", "negative_ratings", "sentiment_score", "pc_minimum"
+)
+
+
+def unified_reports(table: DataFrame) -> dict[str, tuple[DataFrame, str, str]]:
+    """The exploratory reports over the unified table: each with its ordering mean and the column that breaks ties."""
+    return {
+        "top_genres_by_success": (rep.top_genres_by(table, "success_metric", "avg_success"), "avg_success", "genre"),
+        "top_genres_by_playtime": (rep.top_genres_by(table, "average_playtime", "avg_playtime"), "avg_playtime", "genre"),
+        "price_success_correlation": (rep.price_success_correlation(table), "correlation", "correlation"),
+        "tier_summary": (rep.tier_summary(table), "avg_success", "tier"),
+        "success_by_requirement": (mean_by_requirement(table, "success_metric", "avg_success"), "avg_success", "pc_minimum"),
+        "playtime_by_requirement": (mean_by_requirement(table, "average_playtime", "avg_playtime"), "avg_playtime", "pc_minimum"),
+        "success_by_sentiment": (rep.success_by_sentiment(table), "avg_success", "sentiment_score"),
+        "ratings_success_correlation": (rep.ratings_success_correlation(table), "correlation", "correlation"),
+        "playtime_by_price_range": (rep.playtime_by_price_range(table), "avg_playtime", "price_range"),
+    }
+
+
+def report_measures(name: str, report: DataFrame, by: str, tiebreak: str) -> DataFrame:
+    """A short report in long form: a row for each of its rows and numeric columns, nulls kept."""
+    texts = [f.name for f in report.schema if isinstance(f.dataType, StringType)]
+    numbers = [c for c in report.columns if c not in texts]
+    order = Window.orderBy(F.desc_nulls_last(by), F.asc_nulls_last(tiebreak))
+    measures = F.array(*[F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("value")) for c in numbers])
+    item = F.col(texts[0]) if texts else F.lit(None).cast("string")
+    placed = report.select(item.alias("item"), F.row_number().over(order).alias("position"), measures.alias("measures"))
+    return placed.select(F.lit(name).alias("report"), "position", "item", F.inline("measures"))
+
+
+def unified_analysis_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None, mode: str = "errorifexists") -> DataFrame:
+    """Write the unified table as headed CSV, read it back, and derive every report and classifier score from it.
+
+    ``out_dir`` (a new folder under the checkpoint root by default) gets ``unified``,
+    ``reports`` and ``classifier_scores``; ``mode="overwrite"`` replaces those of an earlier
+    run.  Fails, naming them, if columns that the reports need are missing.
+    Returns the reports: ``report``, ``position`` (from 1), ``item``, ``measure`` and ``value``.
+    """
+    out = out_dir or run_folder(spark, "unified_analysis")
+    table = unified(spark, tables_dir)
+    write_csv(table, f"{out}/unified", mode=mode, mark_nulls=True)
+    stored = read_csv(spark, f"{out}/unified", drop_vector_columns(table).schema, mark_nulls=True)
+    return analyse_unified(stored, out, mode)
+
+
+def analyse_unified(table: DataFrame, out_dir: str, mode: str = "errorifexists") -> DataFrame:
+    """The reports and classifier scores of a stored unified table, written to ``out_dir``; returns the reports."""
+    spark = table.sparkSession
+    rows = select_required(table, REPORT_COLUMNS).persist()
+    size = rep.table_profile(rows).withColumn("column_count", F.lit(len(table.columns)))
+    parts = {**unified_reports(rows), "table_size": (size, "row_count", "column_count")}
+    result = reduce(DataFrame.unionByName, (report_measures(name, *part) for name, part in parts.items()))
+    result.coalesce(1).write.mode(mode).parquet(f"{out_dir}/reports")
+    classifier_scores(rows).coalesce(1).write.mode(mode).parquet(f"{out_dir}/classifier_scores")
+    rows.unpersist()
+    return spark.read.schema(result.schema).parquet(f"{out_dir}/reports")
+
+
 def explore_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The exploratory report set over one persisted feature projection, as (report, item, value) rows."""
-    features = featured(spark, tables_dir).select(
+    features = featured(spark, tables_dir)
+    width = len(features.columns)
+    features = features.select(
         "genres", "price", "success_metric", "average_playtime", "positive_ratings", "sentiment_score"
     )
     features = features.persist()
@@ -120,9 +195,10 @@ def explore_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
         "ratings_success_correlation": rep.ratings_success_correlation(features).select(
             F.lit("positive_ratings").alias("item"), F.col("correlation").alias("value")
         ),
-        "profile": features.agg(F.count(F.lit(1)).cast("double").alias("value")).select(
-            F.lit("row_count").alias("item"), "value"
-        ),
+        "tier_games": rep.tier_summary(features).select(F.col("tier").alias("item"), F.col("game_count").alias("value")),
+        "profile": features.agg(
+            F.count(F.lit(1)).alias("row_count"), F.lit(width).cast("long").alias("column_count")
+        ).unpivot([], ["row_count", "column_count"], "item", "value"),
     }
     out = None
     for name, df in parts.items():

@@ -1,10 +1,16 @@
 """Whole-chain run, exploratory report set and file round trips."""
 
+import pytest
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from shelfwise.models.classifiers import MODEL_NAMES
 from shelfwise.operators import reports as rep
 from shelfwise.plans import runs
+from shelfwise.plans.history import unified
 from shelfwise.plans.tables import cleaned, featured
+from shelfwise.sources.files import drop_vector_columns, read_csv, write_csv
 
 
 def test_analysis_run_writes_every_output(spark, small_dir, tmp_path):
@@ -24,9 +30,44 @@ def test_explore_matches_single_reports(spark, small_dir):
     mine = {r.item: r.value for r in got.where(F.col("report") == "tier_summary").collect()}
     assert mine.keys() == tiers.keys()
     assert all(abs(mine[k] - tiers[k]) <= 1e-9 * abs(tiers[k]) for k in tiers)
-    assert got.where(F.col("report") == "profile").first().value == feats.count()
+    profile = {r.item: r.value for r in got.where(F.col("report") == "profile").collect()}
+    assert profile == {"row_count": feats.count(), "column_count": len(feats.columns)}
+    assert got.where(F.col("report") == "tier_games").agg(F.sum("value")).first()[0] == profile["row_count"]
 
 
 def test_feature_documents_round_trip(spark, small_dir):
     back = runs.export_feature_documents(spark, small_dir)
     assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in featured(spark, small_dir).collect())
+
+
+def test_csv_keeps_nulls_and_odd_texts_apart(spark, tmp_path):
+    rows = [(k, t, Vectors.dense(1.0)) for k, t in enumerate([None, "", "\\N", "\\", "\\\\N", 'a "quoted", text', " x ", "one\ntwo\r\nthree", "N"])]
+    table = spark.createDataFrame(rows, StructType([StructField("k", LongType()), StructField("t", StringType()), StructField("v", VectorUDT())]))
+    write_csv(table, str(tmp_path / "t"), mark_nulls=True)
+    back = read_csv(spark, str(tmp_path / "t"), drop_vector_columns(table).schema, mark_nulls=True)
+    assert back.columns == ["k", "t"]
+    assert sorted(map(tuple, back.collect())) == [r[:2] for r in rows]
+
+
+def test_unified_run_reports_what_single_reports_say(spark, odd_dir, tmp_path):
+    out = str(tmp_path / "run")
+    found = runs.unified_analysis_run(spark, odd_dir, out).collect()
+    table = unified(spark, odd_dir)
+    stored = read_csv(spark, f"{out}/unified", table.schema, mark_nulls=True)
+    assert stored.exceptAll(table).count() == table.exceptAll(stored).count() == 0
+    assert stored.where("pc_minimum = ''").count() > 0 < stored.where("pc_minimum IS NULL").count()
+    value = {(r.report, r.position, r.measure): (r["item"], r.value) for r in found}
+    assert len(value) == len(found)
+    assert value["table_size", 1, "row_count"][1] == table.count() and value["table_size", 1, "column_count"][1] == len(table.columns)
+    assert sum(v for (report, _, measure), (_, v) in value.items() if (report, measure) == ("tier_summary", "game_count")) == table.count()
+    tiers = [(r.tier, r.avg_success) for r in rep.tier_summary(table).collect()]
+    for place, (tier, mean) in enumerate(tiers, 1):
+        item, measured = value["tier_summary", place, "avg_success"]
+        assert item == tier and abs(measured - mean) <= 1e-9 * abs(mean)
+    assert {r.model for r in spark.read.parquet(f"{out}/classifier_scores").collect()} == set(MODEL_NAMES)
+
+
+def test_missing_columns_are_named(spark, tmp_path):
+    table = spark.createDataFrame([(1, 2.0)], "app_id long, price double")
+    with pytest.raises(ValueError, match="genres.*pc_minimum"):
+        runs.analyse_unified(table, str(tmp_path))
