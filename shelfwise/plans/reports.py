@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfwise.models import factors
+from shelfwise.operators import benchmarks
 from shelfwise.operators import reports as rep
 from shelfwise.plans.tables import current_featured, featured
 from shelfwise.sources.tables import load_listings
@@ -178,3 +180,15 @@ def success_by_release_month(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def publisher_tier_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rep.publisher_tier_mix(current_featured(spark, tables_dir))
+
+
+def success_factors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return factors.success_factors(current_featured(spark, tables_dir))
+
+
+def price_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return benchmarks.price_benchmark(current_featured(spark, tables_dir))
+
+
+def tier_success_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return benchmarks.tier_success_intervals(current_featured(spark, tables_dir))
