@@ -56,7 +56,7 @@ def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """
     lists = pc.utf8_split_whitespace(pc.utf8_lower(texts.fill_null("")))
     words = lists.flatten().dictionary_encode()
-    distinct = words.dictionary.to_pylist()
+    distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
     table = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
     codes = words.indices.to_numpy(zero_copy_only=False)
     real = np.fromiter(map(bool, distinct), bool, len(distinct))[codes]

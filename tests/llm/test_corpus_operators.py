@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import time
 from pathlib import Path
 
 import numpy as np
@@ -11,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from shelfwise.llm import chat, fingerprints, licenses, main_text, page_templates, toxicity
+from shelfwise.llm import chat, fingerprints, licenses, line_dedup, main_text, page_templates, toxicity
 from shelfwise.llm.embedding_links import link_embeddings, recall
 from shelfwise.llm.jaccard_join import near_duplicates, prefix_length
 from shelfwise.llm.line_dedup import dedupe_lines
@@ -69,10 +70,13 @@ def test_prefix_is_shortened_until_recall_is_met():
     assert 1 - (1 - 0.8**length) ** 16 >= 0.99 > 1 - (1 - 0.8 ** (length + 1)) ** 16
 
 
-def test_line_dedup_equals_brute_force(spark, nothing):
+@pytest.mark.parametrize("block", [1 << 15, 3])
+def test_line_dedup_equals_brute_force(spark, nothing, monkeypatch, block):
+    monkeypatch.setattr(line_dedup, "BLOCK", block)  # with 3, common words are compared in blocks
     rng = random.Random(5)
     base = [" ".join(words(rng, rng.randint(1, 30))) for _ in range(60)]
     base += [f"{line} extra" for line in base[:30]] + ["", "a b c d", "a b c d", "All rights reserved.", "同じ段落が何度も現れる。"]
+    base += ["alpha beta gamma delta", "alpha beta gamma delta epsilon"]
     rows = [(i, None if i == 9 else "\n".join(rng.choices(base, k=rng.randint(1, 8))), "clash") for i in range(40)]
     seen, expected = [], {}
     for i, text, _ in rows:
@@ -80,16 +84,27 @@ def test_line_dedup_equals_brute_force(spark, nothing):
         for line in (text or "").split("\n"):
             w = set(line.lower().split())
             compared = len(w) >= 5 or len(line.encode()) >= 20
-            if not compared or not any(w == v or min(len(w), len(v)) >= 5 and len(w & v) >= 0.8 * len(w | v) for v in seen):
+            if not compared or not any(len(w & v) >= 0.8 * len(w | v) for v in seen):
                 kept.append(line)
             if compared:
                 seen.append(w)
         expected[i] = None if text is None else "\n".join(kept)
     frame = spark.createDataFrame(rows, "doc_id long, text string, removed_lines string").repartition(5)
     assert {r.doc_id: r.text for r in dedupe_lines(frame).collect()} == expected
+    unnamed = spark.createDataFrame([(None, f"{rows[0][1]}\n{rows[0][1]}", "")], frame.schema)
+    assert {r.text for r in dedupe_lines(frame.union(unnamed)).where("doc_id IS NULL").collect()} == {f"{rows[0][1]}\n{rows[0][1]}"}
     assert dedupe_lines(nothing).count() == 0
 
 
+def test_long_documents_lose_many_lines_quickly(spark):
+    text = "\n".join(f"this is line number {k} of a long text" for k in range(40_000))
+    frame = spark.createDataFrame([(1, text), (2, text)], "doc_id long, text string")
+    started = time.monotonic()
+    found = {r.doc_id: r for r in dedupe_lines(frame, threshold=1.0).collect()}
+    assert found[1].removed_lines == 0 and (found[2].removed_lines, found[2].text) == (40_000, "")
+    assert time.monotonic() - started < 25
+
+
 def test_toxicity_separates_held_out_texts(spark):
     rng = random.Random(1)
     insults = ["nitwit", "blockhead", "dunce", "scoundrel"]  # mild insults, made up as training labels for this test
