@@ -1,7 +1,10 @@
 """Comparisons of games with their peers, and how certain means are."""
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,14 +44,37 @@ def price_benchmark(current: DataFrame) -> DataFrame:
     )
 
 
-def _times_drawn(*key: str):
-    """How often a resample draws something: a Poisson variable of mean 1, fixed by a hash of ``key``."""
-    place = F.shiftrightunsigned(F.xxhash64(*key), 11) / F.lit(float(1 << 53))
-    below, limits = 0.0, []
-    for k in range(12):
-        below += math.exp(-1) / math.factorial(k)
-        limits.append(below)
-    return F.size(F.filter(F.array(*map(F.lit, limits)), lambda limit: limit <= place))
+#: Chances of being drawn at most 0, 1, 2, ... times, for a Poisson variable of mean 1.
+AT_MOST = np.cumsum([math.exp(-1) / math.factorial(k) for k in range(16)])
+
+
+def _times_drawn(seeds: np.ndarray, resamples: int) -> np.ndarray:
+    """How often each resample draws each cell, fixed by the cells' 64-bit ``seeds``."""
+    mixed = seeds.view(np.uint64)[:, None] + np.arange(1, resamples + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        mixed = (mixed ^ mixed >> np.uint64(shift)) * np.uint64(factor)
+    mixed ^= mixed >> np.uint64(31)
+    return np.searchsorted(AT_MOST, (mixed >> np.uint64(11)) / float(1 << 53), side="right")
+
+
+def _resampled(cell_sums: DataFrame, resamples: int) -> DataFrame:
+    """``price_tier``, ``resample``, ``n`` and ``total``: games and scores that each resample draws, by task."""
+
+    def drawn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[str, np.ndarray] = {}
+        for batch in batches:
+            tiers = batch.column("price_tier").dictionary_encode()
+            codes = tiers.indices.to_numpy(zero_copy_only=False)
+            seeds, *values = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("seed", "n", "total"))
+            for code, tier in enumerate(tiers.dictionary.to_pylist()):
+                own = codes == code
+                found = _times_drawn(seeds[own], resamples).T @ np.column_stack([v[own] for v in values])
+                sums[tier] = sums.get(tier, 0) + found
+        for tier, found in sums.items():
+            yield pa.record_batch({"price_tier": pa.array([tier] * resamples), "resample": pa.array(range(resamples), pa.int32()), "n": pa.array(found[:, 0]), "total": pa.array(found[:, 1])})
+
+    seeded = cell_sums.select("price_tier", F.xxhash64("price_tier", "cell").alias("seed"), F.col("n").cast("double").alias("n"), "total")
+    return seeded.mapInArrow(drawn, "price_tier string, resample int, n double, total double")
 
 
 def tier_success_intervals(current: DataFrame, resamples: int = RESAMPLES, cells: int = CELLS) -> DataFrame:
@@ -59,11 +85,11 @@ def tier_success_intervals(current: DataFrame, resamples: int = RESAMPLES, cells
     tiers far smaller than ``cells`` nearly every game has a cell of its own.  The
     draws follow from hashes of the games' ids, so reruns agree.
     """
+    ensure_checkpoint_dir(current.sparkSession)
     games = valid_tier_rows(current).groupBy("price_tier", F.pmod(F.xxhash64("app_id"), F.lit(cells)).alias("cell"))
-    cell_sums = games.agg(F.count(F.lit(1)).alias("n"), F.sum("success_metric").alias("total"))
+    cell_sums = games.agg(F.count(F.lit(1)).alias("n"), F.sum("success_metric").alias("total")).checkpoint()
     means = cell_sums.groupBy("price_tier").agg(F.sum("n").alias("game_count"), (F.sum("total") / F.sum("n")).alias("avg_success"))
-    draws = cell_sums.withColumn("resample", F.explode(F.sequence(F.lit(1), F.lit(resamples)))).withColumn("times", _times_drawn("price_tier", "cell", "resample"))
-    drawn = draws.where("times > 0").groupBy("price_tier", "resample").agg((F.sum(F.col("times") * F.col("total")) / F.sum(F.col("times") * F.col("n"))).alias("mean"))
+    drawn = _resampled(cell_sums, resamples).groupBy("price_tier", "resample").agg((F.sum("total") / F.nullif(F.sum("n"), F.lit(0.0))).alias("mean"))
     bounds = drawn.groupBy("price_tier").agg(F.percentile("mean", F.array(F.lit(0.025), F.lit(0.975))).alias("b"))
     mean = F.col("avg_success")
     return means.join(bounds, "price_tier", "left").select(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.models import factors
-from shelfwise.operators import benchmarks
+from shelfwise.operators import benchmarks, player_tags
 from shelfwise.operators import reports as rep
 from shelfwise.plans.tables import current_featured, featured
 from shelfwise.sources.tables import load_listings
@@ -192,3 +192,11 @@ def price_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tier_success_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return benchmarks.tier_success_intervals(current_featured(spark, tables_dir))
+
+
+def frequent_tag_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return player_tags.frequent_tag_sets(current_featured(spark, tables_dir))
+
+
+def similar_games(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return player_tags.similar_games(current_featured(spark, tables_dir))
