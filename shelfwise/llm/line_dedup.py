@@ -37,7 +37,8 @@ def word_sets(documents: DataFrame, least_words: int, least_bytes: int) -> DataF
             texts = lists.flatten()
             starts, words = hashed_words(texts)
             own = np.repeat(np.arange(len(starts) - 1, dtype=np.uint64), np.diff(starts))
-            both = np.unique(own << np.uint64(32) | words >> np.uint64(32))
+            both = np.sort(own << np.uint64(32) | words >> np.uint64(32))  # many times faster than numpy's unique
+            both = both[np.diff(both, prepend=~both[:1]) != 0]
             counts = np.bincount((both >> np.uint64(32)).astype(np.int64), minlength=len(starts) - 1)
             long = pc.binary_length(pc.utf8_trim_whitespace(texts)).to_numpy(zero_copy_only=False) >= least_bytes
             wanted = (counts >= least_words) | long & (counts > 0)
