@@ -27,17 +27,28 @@ EQUIVALENT = {
 MOST_BROADCAST = 100_000
 #: Words that follow a copyright statement where a licence stands on one line with it.
 OPENING = r"\b(?:permission (?:is|to)|redistribution and use|this (?:software|program|library)|licen[sc]ed under|everyone is permitted)\b"
-COPYRIGHT = (
-    rf"(?m)^\W*(?:copyright (?:\(c\)|©|\d|<)|\(c\)(?=[^\n]*\b(?:19|20)\d\d\b)|©|all rights reserved).*?(?={OPENING}|$)"
-    rf"|\bcopyright (?:\(c\)|©|\d)[^\n]{{0,200}}?(?=\s*{OPENING})"
-)
+COPYRIGHT = rf"(?m)^\W*(?:copyright (?:\(c\)|©|\d|<)|\(c\)(?=[^\n]*\b(?:19|20)\d\d\b)|©|all rights reserved).*?(?={OPENING}|$)"
+#: A copyright statement within a line, from its first word on.
+STATEMENT = r"\bcopyright (?:\(c\)|©|\d).*"
 #: What follows it in a licence explains how to apply it, and is often left out.
 LAST_WORDS = "END OF TERMS AND CONDITIONS"
 
 
+def without_statements(text: Column) -> Column:
+    """The text without copyright statements that run up to a licence's opening words on the same line, however long."""
+
+    def cut(part: Column) -> Column:
+        line = F.substring_index(part, "\n", -1)
+        return F.concat(F.left(part, F.length(part) - F.length(line)), F.regexp_replace(line, STATEMENT, ""))
+
+    parts = F.split(text, f"(?={OPENING})")
+    before = F.transform(F.slice(parts, 1, F.size(parts) - 1), cut)
+    return F.when(text.contains("copyright"), F.array_join(F.concat(before, F.slice(parts, -1, 1)), "")).otherwise(text)
+
+
 def canonical_lines(text: Column) -> Column:
     """The wording of a text by line: lower case, without copyright statements and punctuation."""
-    kept = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), COPYRIGHT, "")
+    kept = without_statements(F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), COPYRIGHT, ""))
     words = F.regexp_replace(kept, r"[^\p{L}\p{N}\n]+", " ")
     return F.filter(F.transform(F.split(words, "\n"), lambda line: F.trim(line)), lambda line: line != "")
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import cache
 
@@ -28,7 +28,8 @@ INLINE = set(
     " munder mover munderover mmultiscripts mprescripts mtable mtr mtd annotation annotation-xml".split()
 )
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|$)|<!\[CDATA\[.*?(?:\]\]>|$)|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*'|[\"'])*+)(?:>|$)", re.DOTALL
+    # A quote opens a value only right after an equals sign; elsewhere it is a stray character.
+    r"<!--.*?(?:-->|$)|<!\[CDATA\[.*?(?:\]\]>|$)|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*+)(?:>|$)", re.DOTALL
 )
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
 WORD = re.compile(r"[a-z]+")
@@ -118,31 +119,52 @@ def text_features(text: str, linked: int) -> tuple[str, ...]:
     )
 
 
+def nearby_features(shapes: list[tuple[str, ...]]) -> list[list[str]]:
+    """What each block's text looks like, and what those of the blocks before and after it do."""
+    edge = ("edge",)
+    around = zip([edge, *shapes[:-1]], shapes, [*shapes[1:], edge])
+    return [[*(f"before {f}" for f in before), *own, *(f"after {f}" for f in after)] for before, own, after in around]
+
+
 @dataclass
 class MainTextModel:
     """Weights of the two labels' log odds by feature, and of passing from one label to the next."""
 
     weights: dict[str, float]
     passing: np.ndarray
+    #: Whether the texts before and after a block count too.
+    nearby: bool = False
+    #: For pages none of whose names this model knows, such as those with made-up class names.
+    unnamed: MainTextModel | None = None
     paths: dict[tuple[str, ...], float] = field(default_factory=dict)
+    telling: dict[str, bool] = field(default_factory=dict)
+
+    def tells(self, element: str) -> bool:
+        """Whether an element has a name that pages with telling names have, and others lack."""
+        if element not in self.telling:
+            if len(self.telling) > 50_000:
+                self.telling.clear()
+            self.telling[element] = any(name in self.weights and name not in self.unnamed.weights for name in element.split())
+        return self.telling[element]
 
-    def odds(self, block: Block) -> float:
-        text, path, linked = block
+    def odds(self, path: tuple[str, ...], features: Iterable[str]) -> float:
         if path not in self.paths:
             if len(self.paths) > 50_000:
                 self.paths.clear()
             self.paths[path] = sum(self.weights.get(f, 0.0) for f in path_features(path))
-        return self.paths[path] + sum(self.weights.get(f, 0.0) for f in text_features(text, linked))
+        return self.paths[path] + sum(self.weights.get(f, 0.0) for f in features)
 
     def labels(self, blocks: list[Block]) -> list[bool]:
         """The likeliest labelling of the whole page (Viterbi): which blocks are main text."""
         (stay_out, enter), (leave, stay_in) = self.passing.tolist()
         out = inside = 0.0
         back: list[tuple[bool, bool]] = []
-        for block in blocks:
+        features = [text_features(text, linked) for text, _, linked in blocks]
+        features = nearby_features(features) if self.nearby else features
+        for (_, path, _), near in zip(blocks, features):
             from_in_to_out, from_in_to_in = inside + leave > out + stay_out, inside + stay_in > out + enter
             back.append((from_in_to_out, from_in_to_in))
-            out, inside = max(inside + leave, out + stay_out), max(inside + stay_in, out + enter) + self.odds(block)
+            out, inside = max(inside + leave, out + stay_out), max(inside + stay_in, out + enter) + self.odds(path, near)
         label, labels = inside > out, []
         for step in reversed(back):
             labels.append(label)
@@ -151,14 +173,23 @@ class MainTextModel:
 
     def main_text(self, page: str | None) -> str:
         blocks = leaf_blocks(page or "")
+        if self.unnamed and not any(self.tells(element) for _, path, _ in blocks for element in path):
+            return "\n".join(text for (text, _, _), main in zip(blocks, self.unnamed.labels(blocks)) if main)
         return "\n".join(text for (text, _, _), main in zip(blocks, self.labels(blocks)) if main)
 
 
 @cache
 def fit_main_text(pages: int = 400, rounds: int = 100) -> MainTextModel:
-    """Maximise the conditional likelihood of the labels of ``pages`` labelled pages."""
+    """A model for pages whose names tell what their parts are, and one for all others, each of ``pages`` labelled pages."""
+    model = fit_labels(labelled_pages(pages), rounds)
+    model.unnamed = fit_labels(labelled_pages(pages, named=False), rounds, nearby=True)
+    return model
+
+
+def fit_labels(pages: list[str], rounds: int, nearby: bool = False) -> MainTextModel:
+    """Maximise the conditional likelihood of the labels of labelled pages."""
     sequences, labels = [], []
-    for page in labelled_pages(pages):
+    for page in pages:
         blocks, marks = [], []
         around = 0
         for text, path, linked in leaf_blocks(page):
@@ -168,7 +199,9 @@ def fit_main_text(pages: int = 400, rounds: int = 100) -> MainTextModel:
                 blocks.append((text, path, min(linked, len(text))))
                 marks.append(not marked)
         if blocks:
-            sequences.append([path_features(p) | set(text_features(t, n)) for t, p, n in blocks])
+            near = [text_features(t, n) for t, _, n in blocks]
+            near = nearby_features(near) if nearby else near
+            sequences.append([path_features(p) | set(f) for (_, p, _), f in zip(blocks, near)])
             labels.append(marks)
     index = {f: k for k, f in enumerate(sorted({f for s in sequences for fs in s for f in fs}))}
     length = max(map(len, sequences))
@@ -191,7 +224,7 @@ def fit_main_text(pages: int = 400, rounds: int = 100) -> MainTextModel:
             mean += 0.1 * (slope - mean)
             square += 0.01 * (slope**2 - square)
             value += 0.1 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
-    return MainTextModel({f: float(weights[k]) for f, k in index.items()}, passing)
+    return MainTextModel({f: float(weights[k]) for f, k in index.items()}, passing, nearby)
 
 
 def _marginals(odds: np.ndarray, real: np.ndarray, passing: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -7,6 +7,7 @@ of text mark an article and which mark what stands around it.
 from __future__ import annotations
 
 import random
+import re
 
 #: For each kind of surroundings: elements or class names that pages use for it, and what its blocks look like.
 AROUND = {
@@ -60,8 +61,17 @@ def _surroundings(rng: random.Random, kind: str) -> str:
     return _element(rng, names, inner)
 
 
-def labelled_pages(number: int, seed: int = 5) -> list[str]:
-    """Pages in which every character of surroundings stands between ``\\x01`` and ``\\x02``."""
+def _unnamed(rng: random.Random, page: str) -> str:
+    """The same page with plain elements and with names that say nothing, or none."""
+    page = re.sub(r"<(/?)(?:article|main|nav|aside|section|header|footer)\b", r"<\1div", page)
+    return re.sub(r' (class|id)="[^"]*"', lambda m: rng.choice(["", f' {m[1]}="x{rng.randint(1, 99)}"']), page)
+
+
+def labelled_pages(number: int, seed: int = 5, named: bool = True) -> list[str]:
+    """Pages in which every character of surroundings stands between ``\\x01`` and ``\\x02``.
+
+    Without ``named``, no element or class name tells what a part of the page is.
+    """
     rng, pages = random.Random(seed), []
     for _ in range(number):
         around = lambda kinds, chance: "".join(f"\x01{_surroundings(rng, k)}\x02" for k in kinds.split() if rng.random() < chance)
@@ -82,5 +92,7 @@ def labelled_pages(number: int, seed: int = 5) -> list[str]:
         before, after = around("notice header menu form advert sidebar", 0.45), around("sharing comments sidebar form advert notice footer", 0.45)
         if rng.random() < 0.3:
             main = _element(rng, "div.wrapper|div.container|div#page|main|div.row|div.layout", main + (after if rng.random() < 0.5 else ""))
+        if not named:
+            before, main, after = (_unnamed(rng, part) for part in (before, main, after))
         pages.append(f"<html><head><title>{_words(rng, 2, 6)}</title></head><body>{before}{main}{after}</body></html>")
     return pages

@@ -281,3 +281,30 @@ def test_rarer_insults_count_beside_a_common_one():
     model = toxicity.fit_toxicity([" ".join(t) for t, _ in rows], [y for _, y in rows])
     common, rare, none = model.hits(pa.array(["you blockhead there", "you scoundrel there", "you abc there"]))
     assert common and rare and not none
+
+
+def test_stray_quotes_do_not_swallow_text():
+    page = "<p class=a\">First.</p><p class=\"b\" title=it's>Second.</p><p title = 'a > b'>Third.</p><p title=\"open>Fourth."
+    assert [text for text, _, _ in main_text.leaf_blocks(page)] == ["First.", "Second.", "Third.", "Fourth."]
+
+
+def test_main_text_of_a_table_of_pages(spark):
+    sentence = "The river had risen overnight, and the lower fields were under water by dawn. "
+    links = "".join(f"<li><a href='/{k}'>Link {k}</a></li>" for k in range(6))
+    unnamed = f"<body><div class=x1><ul>{links}</ul></div><div class=x2>{''.join(f'<p>{sentence * 4}</p>' for _ in range(4))}</div><div class=x3>&copy; 2024 Some Site</div>"
+    rows = [(1, "u", unnamed, "clash"), (1, "u", unnamed, "clash"), (2, None, None, ""), (None, "v", "", "")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, text string")
+    found = sorted(map(tuple, main_text.extract_main_text(pages).collect()), key=str)
+    article = "\n".join([(sentence * 4).strip()] * 4)
+    assert found == sorted([(1, "u", article), (1, "u", article), (2, None, ""), (None, "v", "")], key=str)
+    assert main_text.extract_main_text(pages.limit(0)).count() == 0
+
+
+def test_a_licence_with_many_holders_on_its_line_is_found(spark):
+    known = licenses.known_licenses(spark)
+    mit = (Path(licenses.__file__).parent / "license_texts/MIT.txt").read_text().split("\n---\n")[0].split("\n===\n")[-1]
+    holders = " ".join(f"Copyright (c) {2000 + k} Holder Number {k}" for k in range(20))  # made up for this test
+    line = f"MIT License {holders} {' '.join(mit.split())}"
+    rows = spark.createDataFrame([(1, line, "x"), (1, line, "x"), (2, "copyright 2020 " * 50_000, "x")], "doc_id long, text string, license string")
+    assert {r.doc_id: r.license for r in licenses.scan_licenses(rows, known).collect()} == {1: "MIT", 2: None}
+    assert licenses.scan_licenses(rows.limit(0), known).count() == 0
