@@ -121,7 +121,7 @@ def triage_counted(counted: DataFrame, raw_columns, seen: str | None = None) ->
     duplicates in every copy.  Adds ``_first`` (the first copy is new),
     ``_dups`` (copies that are duplicates), ``_reason`` (null for a first
     copy that survives cleaning, else ``empty``, ``no_key`` or ``no_name``)
-    and the raw ``_raw_name`` and ``_raw_price``.
+    and ``_raw``, the row as it was delivered.
     """
     typed = _typed_columns(counted.select(*raw_columns))
     first = F.lit(True) if seen is None else ~F.coalesce(F.col(seen), F.lit(False))
@@ -132,8 +132,7 @@ def triage_counted(counted: DataFrame, raw_columns, seen: str | None = None) ->
     )
     return counted.select(
         *[v.alias(k) for k, v in typed.items()],
-        F.col("name").alias("_raw_name"),
-        F.col("price").alias("_raw_price"),
+        F.struct(*raw_columns).alias("_raw"),
         first.alias("_first"),
         F.when(first, F.col("_copies") - 1).otherwise(F.col("_copies")).alias("_dups"),
         F.when(first, reason).alias("_reason"),
@@ -156,7 +155,7 @@ COPIES_PER_CHUNK = 1_000_000
 
 
 def quarantine_from_triage(triaged: DataFrame, copies_per_chunk: int = COPIES_PER_CHUNK) -> DataFrame:
-    """Dropped raw rows with the reason, one row per dropped copy.
+    """Dropped raw rows, every column as delivered, with the ``reason``; one row per dropped copy.
 
     A new row's first copy gets its cleaning reason, if any; every other
     copy is a ``duplicate``.  Copies are expanded in two steps: a row's
@@ -164,23 +163,18 @@ def quarantine_from_triage(triaged: DataFrame, copies_per_chunk: int = COPIES_PE
     spread over tasks, and each chunk expands to its rows, so a row
     repeated billions of times does not leave one task writing them all.
     """
-    base = [F.col(KEY), F.col("_raw_name").alias("name"), F.col("_raw_price").alias("price"), F.col("scraped_at")]
-    first = triaged.where(F.col("_first") & F.col("_reason").isNotNull()).select(
-        *base, F.col("_reason").alias("reason")
-    )
+    first = triaged.where(F.col("_first") & F.col("_reason").isNotNull()).select("_raw.*", F.col("_reason").alias("reason"))
     dups = F.col("_dups")
     chunks = F.ceil(dups / copies_per_chunk).cast("long")
     chunked = triaged.where(dups > 0).select(
-        *base, dups, F.explode(F.sequence(F.lit(0).cast("long"), chunks - 1)).alias("_chunk")
+        "_raw", dups, F.explode(F.sequence(F.lit(0).cast("long"), chunks - 1)).alias("_chunk")
     )
     sized = chunked.withColumn(
         "_n", F.least(F.lit(copies_per_chunk).cast("long"), F.col("_dups") - F.col("_chunk") * copies_per_chunk)
     )
-    spread = sized.repartition(F.col(KEY), F.col("_chunk"))
-    copies = spread.select(
-        KEY, "name", "price", "scraped_at", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_n"))).alias("_i")
-    ).select(KEY, "name", "price", "scraped_at", F.lit("duplicate").alias("reason"))
-    return first.unionByName(copies)
+    spread = sized.repartition(F.col(f"_raw.{KEY}"), F.col("_chunk"))
+    copies = spread.select("_raw", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_n"))).alias("_i"))
+    return first.unionByName(copies.select("_raw.*", F.lit("duplicate").alias("reason")))
 
 
 def quarantine_listings(raw: DataFrame) -> DataFrame:

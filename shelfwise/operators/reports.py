@@ -251,8 +251,8 @@ def release_year(c="release_date"):
     """Year of ``YYYY-MM-DD`` or ``DD Mon, YYYY`` dates; null for anything else."""
     d = F.col(c)
     months = "|".join(MONTHS)
-    iso = d.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
-    text = d.rlike(rf"^[0-9]{{1,2}} ({months}), [0-9]{{4}}$")
+    iso = d.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z")
+    text = d.rlike(rf"^[0-9]{{2}} ({months}), [0-9]{{4}}\z")
     return F.when(iso, F.substring(d, 1, 4).cast("int")).when(text, F.substring_index(d, " ", -1).cast("int"))
 
 
@@ -589,15 +589,20 @@ def success_percentile_in_genre(current: DataFrame) -> DataFrame:
     )
 
 
+def release_day(c="release_date"):
+    """The date of ``YYYY-MM-DD`` or ``DD Mon, YYYY``; null for anything else, impossible dates included."""
+    text = F.col(c)
+    return F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}\z"), F.try_to_date(text, "yyyy-MM-dd")).when(
+        text.rlike(r"^\d{2} [A-Z][a-z]{2}, \d{4}\z"), F.try_to_date(text, "dd MMM, yyyy")
+    )
+
+
 def success_by_release_month(current: DataFrame) -> DataFrame:
     """Games and mean success per release month, also with the release year's own mean taken out.
 
     Only release dates written ``YYYY-MM-DD`` or ``DD Mon, YYYY`` count.
     """
-    text = F.col("release_date")
-    date = F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}\z"), F.try_to_date(text, "yyyy-MM-dd")).when(
-        text.rlike(r"^\d{2} [A-Z][a-z]{2}, \d{4}\z"), F.try_to_date(text, "dd MMM, yyyy")
-    )
+    date = release_day()
     dated = current.select(F.year(date).alias("year"), F.month(date).alias("release_month"), "success_metric").where("year IS NOT NULL")
     # Months of years: a small table, from which both means follow.
     sums = dated.groupBy("year", "release_month").agg(

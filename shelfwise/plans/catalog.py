@@ -17,8 +17,9 @@ def clean_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_rejected_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw rows that cleaning drops, with the reason."""
-    return quarantine_from_triage(triage_listings(load_listings(spark, tables_dir)))
+    """Raw rows that cleaning drops, with the reason, as ``write_clean_catalog`` stores them in full."""
+    dropped = quarantine_from_triage(triage_listings(load_listings(spark, tables_dir)))
+    return dropped.select("app_id", "name", "price", "scraped_at", "reason")
 
 
 def write_clean_catalog(spark: SparkSession, tables_dir: str, out_dir: str, mode: str = "errorifexists") -> dict:

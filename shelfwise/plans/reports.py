@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.models import factors
-from shelfwise.operators import benchmarks, player_tags
+from shelfwise.operators import benchmarks, player_tags, rivals
 from shelfwise.operators import reports as rep
 from shelfwise.plans.tables import current_featured, featured
-from shelfwise.sources.tables import load_listings
+from shelfwise.sources.tables import load_listings, load_stored_listings
 
 # Report jobs over all feature rows.
 
@@ -171,7 +171,7 @@ def duplicate_listing_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def column_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rep.column_quality(load_listings(spark, tables_dir))
+    return rep.column_quality(load_stored_listings(spark, tables_dir))
 
 
 def success_by_release_month(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -200,3 +200,7 @@ def frequent_tag_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def similar_games(spark: SparkSession, tables_dir: str) -> DataFrame:
     return player_tags.similar_games(current_featured(spark, tables_dir))
+
+
+def release_competition(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rivals.release_competition(current_featured(spark, tables_dir))

@@ -19,9 +19,14 @@ def table_path(tables_dir: str, name: str) -> str:
 
 def load_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw listing captures (``game_listings``), the game key named ``appid`` whatever the file calls it."""
+    stored = load_stored_listings(spark, tables_dir)
+    return stored.withColumnsRenamed({name: "appid" for name in KEY_NAMES if name in stored.columns})
+
+
+def load_stored_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw listing captures with the column names of the file."""
     path = table_path(tables_dir, "game_listings")
-    schema, key = listing_schema(spark, path)
-    return spark.read.schema(schema).parquet(path).withColumnRenamed(key, "appid")
+    return spark.read.schema(listing_schema(spark, path)[0]).parquet(path)
 
 
 def listing_schema(spark: SparkSession, path: str) -> tuple[StructType, str]:
