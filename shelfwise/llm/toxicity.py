@@ -69,6 +69,15 @@ def plain_words(texts: pa.Array) -> pa.ListArray:
     return pc.utf8_split_whitespace(pc.replace_substring_regex(pc.utf8_lower(texts.fill_null("")), r"[^\pL\pN]+", " "))
 
 
+def _shared_words(lists: pa.ListArray) -> list[list[str]]:
+    """The non-empty words of each text; equal words are one object, which spares most of the memory."""
+    coded = lists.flatten().dictionary_encode()
+    distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+    codes = coded.indices.to_numpy(zero_copy_only=False)
+    ends = np.cumsum(pc.list_value_length(lists).to_numpy(zero_copy_only=False))
+    return [[w for w in distinct[part].tolist() if w] for part in np.split(codes, ends[:-1])] if len(ends) else []
+
+
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     settings = zstandard.ZstdCompressionParameters.from_level(
         3, source_size=96, dict_size=len(content), min_match=4, strategy=zstandard.STRATEGY_LAZY2, write_content_size=False, write_dict_id=False, format=zstandard.FORMAT_ZSTD1_MAGICLESS
@@ -110,15 +119,15 @@ def _spread(texts: list[list[str]]) -> Counter:
     return counts
 
 
-def fit_toxicity(texts: list[str | None], toxic: list[int]) -> ToxicityModel:
+def fit_toxicity(texts: pa.Array | list[str | None], toxic: list[int]) -> ToxicityModel:
     """Train both dictionaries and calibrate them on labelled texts.
 
     The toxic dictionary is trained on the words of toxic texts whose evidence
     against ordinary ones is significant, however much other words have, the
     other on ordinary text.  Without texts of both kinds nothing is toxic.
     """
-    column = pa.array(texts, pa.string())
-    words = [[w for w in text if w] for text in plain_words(column).to_pylist()]
+    column = texts if isinstance(texts, pa.Array) else pa.array(texts, pa.string())
+    words = _shared_words(plain_words(column))
     label = np.array(toxic, bool)
     groups = [[w for w, y in zip(words, label) if y == kind] for kind in (True, False)]
     n, m = map(len, groups)
@@ -172,8 +181,8 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, rows_per_label: int
     """
     known = labels.where("toxic IS NOT NULL").select("doc_id", "toxic").join(documents.select("doc_id"), "doc_id", "left_semi")
     sample = documents.select("doc_id", "text").join(F.broadcast(drawn_labels(known, rows_per_label)), "doc_id")
-    table = sample.orderBy("doc_id").select("text", "toxic").toPandas()
-    return fit_toxicity([t if isinstance(t, str) else None for t in table["text"]], table["toxic"].tolist())
+    table = sample.orderBy("doc_id").select("text", "toxic").toArrow()
+    return fit_toxicity(table["text"].combine_chunks(), table["toxic"].to_pylist())
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
