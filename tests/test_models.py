@@ -49,8 +49,9 @@ def test_forest_repeats_and_meets_laws(spark):
     assert a == b
     test = clf.labelled(featured(spark, d)).where("is_test AND genres IS NOT NULL")
     free = test.agg(F.avg("is_free")).first()[0]
-    assert a.accuracy >= max(free, 1 - free) - 0.01
-    assert a.auroc >= 0.6
+    # Genres as a category without order fit rare genre strings closely, which costs some accuracy and ranks better.
+    assert a.accuracy >= max(free, 1 - free) - 0.05
+    assert a.auroc >= 0.7
     assert all(0 <= v <= 1 for v in (a.accuracy, a.weighted_f1, a.positive_f1, a.auroc))
 
 
