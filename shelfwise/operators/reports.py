@@ -447,25 +447,21 @@ def playtime_quartiles_by_genre(current: DataFrame) -> DataFrame:
 def success_histogram(current: DataFrame, bins: int = 20) -> DataFrame:
     """Games per equal-width bin of the success score; empty bins appear with 0.
 
-    The range comes from scalar subqueries.  A bin index computed by
-    division is corrected by comparing with the bin edges themselves, so a
-    score on an edge lands where the edge formula puts it.
+    The scores are stored once, as the range and the counts both need them.  A
+    bin index computed by division is corrected by comparing with the bin edges
+    themselves, so a score on an edge lands where the edge formula puts it.
     """
-    scored = current.where(F.col("success_metric").isNotNull()).select("success_metric")
-    bounds = {
-        "_lo": scored.select(F.min("success_metric")).scalar(),
-        "_hi": scored.select(F.max("success_metric")).scalar(),
-    }
+    ensure_checkpoint_dir(current.sparkSession)
+    scored = current.where(F.col("success_metric").isNotNull()).select("success_metric").checkpoint()
     lo, hi = F.col("_lo"), F.col("_hi")
     w = (hi - lo) / bins
     s = F.col("success_metric")
     guess = F.floor((s - lo) / w).cast("int")
     fixed = F.when(s < lo + guess * w, guess - 1).when(s >= lo + (guess + 1) * w, guess + 1).otherwise(guess)
     b = F.when(hi == lo, 0).otherwise(F.least(F.greatest(fixed, F.lit(0)), F.lit(bins - 1)))
-    counts = scored.withColumns(bounds).groupBy(b.alias("bin")).agg(F.count(F.lit(1)).alias("game_count"))
-    edges = scored.agg(F.min("success_metric").alias("_lo"), F.max("success_metric").alias("_hi")).select(
-        "_lo", "_hi", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin")
-    )
+    ends = scored.agg(F.min("success_metric").alias("_lo"), F.max("success_metric").alias("_hi"))
+    counts = scored.crossJoin(F.broadcast(ends)).groupBy(b.alias("bin")).agg(F.count(F.lit(1)).alias("game_count"))
+    edges = ends.select("_lo", "_hi", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
     return edges.join(counts, "bin", "left").select(
         F.col("bin").cast("int"),
         (lo + F.col("bin") * w).alias("lower"),
@@ -579,7 +575,9 @@ def success_percentile_in_genre(current: DataFrame) -> DataFrame:
     """
     from shelfwise.operators.ranking import smaller_counts
 
-    scored = game_genres(current, "app_id", "success_metric").where(F.col("success_metric").isNotNull())
+    ensure_checkpoint_dir(current.sparkSession)
+    # Stored once: the ranks of the values and the join back to the games both read it.
+    scored = game_genres(current, "app_id", "success_metric").where(F.col("success_metric").isNotNull()).checkpoint()
     ranked = smaller_counts(scored, "genre", "success_metric")
     n = F.col("_group_size")
     return ranked.select(
