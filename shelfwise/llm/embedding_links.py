@@ -27,6 +27,20 @@ def usable(vectors: DataFrame) -> DataFrame:
     return length.select("vec_id", F.expr("transform(v, x -> x / length)").alias("unit"))
 
 
+def collapsed(units: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Equal vectors as one, and which one stands for each.
+
+    The first table has ``vec_id`` (the smallest of those that are equal), ``unit``
+    and ``copies``; the second ``vec_id`` and ``first``.  However many copies a
+    vector has, only their number is compared from here on.
+    """
+    keys = {"key": F.xxhash64("unit"), "key2": F.xxhash64(F.lit(1), "unit")}
+    marked = units.withColumns(keys)
+    first = stored(marked.groupBy(*keys).agg(F.min(F.struct("vec_id", "unit")).alias("v"), F.count("*").alias("copies")), "distinct-units")
+    members = marked.select("vec_id", *keys).join(first.select(*keys, F.col("v.vec_id").alias("first")), [*keys])
+    return first.select("v.vec_id", "v.unit", "copies"), members.select("vec_id", "first")
+
+
 def matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
@@ -165,11 +179,12 @@ def _linked(rows: DataFrame, threshold: float) -> DataFrame:
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in sorted_groups(batches, ["component", "low", "high"]):
             ids, side, units = group.column("id").to_numpy(), group.column("block").to_numpy(), matrix(group.column("unit"))
+            copies = group.column("copies").to_numpy()
             linked = units @ units.T >= threshold
             np.fill_diagonal(linked, False)
             if group.column("low")[0].as_py() != group.column("high")[0].as_py():
                 linked &= side[:, None] != side
-            yield pa.record_batch({"id": pa.array(ids), "links": pa.array(linked.sum(axis=1))})
+            yield pa.record_batch({"id": pa.array(ids), "links": pa.array(linked @ copies)})
 
     keys = ["component", "low", "high"]
     return rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(counted, "id long, links long")
@@ -191,9 +206,13 @@ def link_embeddings(vectors: DataFrame, threshold: float = 0.95, trees: int = 8,
     directly), ``component_id`` (smallest vector reachable by links) and
     ``kept`` (whether it is that one).  Null or zero vectors and those with null
     or non-finite components link with nothing.  All others must have the same
-    length.  Other columns are ignored; an empty table gives an empty result.
+    length.  An id that occurs repeatedly is one vector (the smallest, if they
+    differ) and gets its row as often.  Equal vectors are compared once and
+    counted in full.  Other columns are ignored; an empty table gives an empty result.
     """
-    units = stored(usable(vectors), "units")
+    whole = stored(usable(vectors).groupBy("vec_id").agg(F.min("unit").alias("unit")), "units")
+    counted, members = collapsed(whole)
+    units = counted.select("vec_id", "unit")
     n, width = units.agg(F.count("*"), F.max(F.size("unit"))).first()
     everything = vectors.select("vec_id")
     if not n:
@@ -218,14 +237,15 @@ def link_embeddings(vectors: DataFrame, threshold: float = 0.95, trees: int = 8,
     paired = (
         groups.join(blocks, "component")
         .withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
-        .join(units, F.col("vec_id") == F.col("node"))
+        .join(counted, F.col("vec_id") == F.col("node"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", F.col("node").alias("id"), "unit")
+        .select("component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", F.col("node").alias("id"), "unit", "copies")
     )
-    links = _linked(paired, threshold).groupBy("id").agg(F.sum("links").alias("links"))
+    links = _linked(paired, threshold).groupBy(F.col("id").alias("first")).agg(F.sum("links").alias("links"))
+    found = counted.select(F.col("vec_id").alias("first"), "copies").join(groups.select(F.col("node").alias("first"), "component"), "first", "left").join(links, "first", "left")
+    found = found.select("first", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"), F.coalesce("component", "first").alias("component"))
     return (
-        everything.join(groups, F.col("vec_id") == F.col("node"), "left")
-        .join(links, F.col("vec_id") == F.col("id"), "left")
+        everything.join(members.join(found, "first"), "vec_id", "left")
         .select("vec_id", F.coalesce("links", F.lit(0)).alias("n_links"), F.coalesce("component", "vec_id").alias("component_id"))
         .withColumn("kept", F.col("vec_id") == F.col("component_id"))
     )

@@ -185,6 +185,17 @@ def test_embedding_links_equal_brute_force(spark):
     assert link_embeddings(spark.createDataFrame([], "vec_id long, embedding array<double>")).count() == 0
 
 
+def test_equal_vectors_and_repeated_ids_count_once_each(spark):
+    values = np.random.default_rng(5).normal(size=(40, 16))
+    near = values[0] + 0.01 * values[1]
+    rows = [(k, values[0].tolist()) for k in range(3000)] + [(5000 + k, v.tolist()) for k, v in enumerate([near, *values[2:]])]
+    rows += [(5000, near.tolist()), (0, values[0].tolist())]  # delivered again
+    found = link_embeddings(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert len(found) == len(rows)
+    assert {(r.n_links, r.component_id) for r in found if r.vec_id <= 5000} == {(3000, 0)}
+    assert all(r.n_links == 0 and r.kept for r in found if r.vec_id > 5000)
+
+
 def test_links_between_dense_clumps_connect_them(spark):
     random_values = np.random.default_rng(8)
     one, across = np.eye(64)[0], np.eye(64)[1]
