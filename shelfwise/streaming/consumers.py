@@ -1,10 +1,10 @@
 """Consumers of the cleaned capture stream.
 
-Each consumer keeps a small per-batch summary (partial sums and counts,
-distinct keys) under its own folder, written as ``batch_id=N`` so that a
-re-run batch replaces its earlier attempt.  Results combine the summaries
-of all batches, which equals the batch job over the whole table because
-sums, counts and distinct sets merge exactly.
+Means are kept as running sums: batch N adds its own to those of batch N-1 and
+writes them as version N, so a batch reads one small table however long the
+stream has run.  Daily counts keep a summary per batch.  A re-run batch
+replaces its earlier attempt.  Results equal the batch job over the whole
+table because sums, counts and distinct sets merge exactly.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,11 +20,45 @@ from shelfwise.streaming.catalog_stream import CLEAN_COLUMNS, path_exists, write
 GENRE_MEASURES = ("success_metric", "average_playtime", "positive_ratings", "price")
 
 
+def latest_version(spark: SparkSession, root: str) -> int:
+    """The highest N of the completely written ``root/version=N``."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    versions = [
+        int(st.getPath().getName().split("=", 1)[1])
+        for st in fs.listStatus(path)
+        if st.getPath().getName().startswith("version=")
+        and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
+    ]
+    return max(versions)
+
+
+class RunningSums:
+    """Sums by ``key`` over all batches so far, one small version per batch."""
+
+    def __init__(self, root: str, key: str):
+        self.root, self.key = root, key
+
+    def add(self, spark: SparkSession, part: DataFrame, batch_id: int) -> None:
+        """Write version ``batch_id``: the version before plus ``part``."""
+        if batch_id > 0:
+            before = f"{self.root}/version={batch_id - 1}"
+            if not path_exists(spark, before):
+                raise RuntimeError(f"no sums at {before}: running sums can't start in the middle of a stream")
+            both = part.unionByName(spark.read.schema(part.schema).parquet(before))
+            part = both.groupBy(self.key).agg(*[F.sum(c).alias(c) for c in part.columns if c != self.key])
+        part.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/version={batch_id}")
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return spark.read.parquet(f"{self.root}/version={latest_version(spark, self.root)}")
+
+
 class TierSuccess:
     """Running mean success per stored price tier (the first report job)."""
 
     def __init__(self, out_dir: str):
-        self.partials = f"{out_dir}/tier_partials"
+        self.sums = RunningSums(f"{out_dir}/tier_sums", "price_tier")
         self.table = f"{out_dir}/tier_table"
 
     def __call__(self, spark: SparkSession, clean: DataFrame, batch_id: int) -> None:
@@ -32,27 +66,20 @@ class TierSuccess:
         part = kept.groupBy("price_tier").agg(
             F.sum("success_metric").alias("score_sum"), F.count(F.lit(1)).alias("row_count")
         )
-        write_batch(part, self.partials, batch_id)
+        self.sums.add(spark, part, batch_id)
         # Emit the updated table after every batch.
-        self.result(spark, batch_id + 1).write.mode("overwrite").parquet(self.table)
-
-    def result(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
-        parts = spark.read.parquet(self.partials)
-        if upto is not None:
-            parts = parts.where(F.col("batch_id") < upto)
-        return (
-            parts.groupBy("price_tier")
-            .agg(F.sum("score_sum").alias("_s"), F.sum("row_count").alias("row_count"))
-            .select("price_tier", (F.col("_s") / F.col("row_count")).alias("avg_success"), "row_count")
-            .orderBy("price_tier")
-        )
+        self.result(spark).write.mode("overwrite").parquet(self.table)
+
+    def result(self, spark: SparkSession) -> DataFrame:
+        mean = (F.col("score_sum") / F.col("row_count")).alias("avg_success")
+        return self.sums.read(spark).select("price_tier", mean, "row_count").orderBy("price_tier")
 
 
 class GenreProfile:
     """Running per-genre means over complete rows (the second report job)."""
 
     def __init__(self, out_dir: str, allowed=ALLOWED_GENRES):
-        self.partials = f"{out_dir}/genre_partials"
+        self.sums = RunningSums(f"{out_dir}/genre_sums", "genre")
         self.table = f"{out_dir}/genre_table"
         self.allowed = list(allowed)
 
@@ -62,19 +89,16 @@ class GenreProfile:
         part = (
             feats.select(F.explode(pieces).alias("genre"), *GENRE_MEASURES)
             .groupBy("genre")
-            .agg(*[F.sum(m).alias(f"sum_{m}") for m in GENRE_MEASURES], F.count(F.lit(1)).alias("n"))
+            .agg(*[F.sum(m).alias(m) for m in GENRE_MEASURES], F.count(F.lit(1)).alias("n"))
         )
-        write_batch(part, self.partials, batch_id)
-        self.result(spark, batch_id + 1).write.mode("overwrite").parquet(self.table)
-
-    def result(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
-        parts = spark.read.parquet(self.partials)
-        if upto is not None:
-            parts = parts.where(F.col("batch_id") < upto)
-        sums = parts.groupBy("genre").agg(*[F.sum(f"sum_{m}").alias(m) for m in GENRE_MEASURES], F.sum("n").alias("n"))
+        self.sums.add(spark, part, batch_id)
+        self.result(spark).write.mode("overwrite").parquet(self.table)
+
+    def result(self, spark: SparkSession) -> DataFrame:
         names = {"success_metric": "avg_success", "average_playtime": "avg_playtime",
                  "positive_ratings": "avg_positive_ratings", "price": "avg_price"}
-        return sums.select("genre", *[(F.col(m) / F.col("n")).alias(names[m]) for m in GENRE_MEASURES]).orderBy("genre")
+        means = [(F.col(m) / F.col("n")).alias(names[m]) for m in GENRE_MEASURES]
+        return self.sums.read(spark).select("genre", *means).orderBy("genre")
 
 
 class DailyCaptures:
@@ -130,13 +154,4 @@ class CurrentCatalog:
         merged.write.mode("overwrite").parquet(self.snapshot(batch_id))
 
     def result(self, spark: SparkSession) -> DataFrame:
-        jvm = spark.sparkContext._jvm
-        root = jvm.org.apache.hadoop.fs.Path(self.root)
-        fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        versions = [
-            int(st.getPath().getName().split("=", 1)[1])
-            for st in fs.listStatus(root)
-            if st.getPath().getName().startswith("version=")
-            and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
-        ]
-        return spark.read.parquet(self.snapshot(max(versions))).select(*CLEAN_COLUMNS)
+        return spark.read.parquet(self.snapshot(latest_version(spark, self.root))).select(*CLEAN_COLUMNS)

@@ -3,6 +3,7 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from shelfwise import schemas
@@ -49,7 +50,11 @@ def test_stream_matches_batch_across_restarts(spark, small_dir):
     for r in tiers.result(spark).collect():
         assert r.row_count == expected[r.price_tier].row_count
         assert abs(r.avg_success - expected[r.price_tier].avg_success) <= 1e-9 * abs(r.avg_success)
-    assert genres.result(spark).count() == genre_profile(engineer_features(clean)).count()
+    means = {r.genre: r for r in genre_profile(engineer_features(clean)).collect()}
+    running = genres.result(spark).collect()
+    assert {r.genre for r in running} == means.keys()
+    for r in running:
+        assert list(r[1:]) == pytest.approx(list(means[r.genre][1:]))
     assert multiset(current.result(spark)) == multiset(current_catalog(clean).select(*[f.name for f in schemas.CLEAN.fields]))
     day = F.to_date("scraped_at")
     expected_daily = clean.where(F.col("scraped_at").isNotNull()).groupBy(day.alias("day")).agg(
@@ -58,8 +63,6 @@ def test_stream_matches_batch_across_restarts(spark, small_dir):
 
 
 def test_failed_batch_is_replayed_without_loss_or_repeats(spark, small_dir):
-    import pytest
-
     raw = load_listings(spark, small_dir)
     work = tempfile.mkdtemp(prefix="stream-fail-")
     source, out = os.path.join(work, "incoming"), os.path.join(work, "state")
