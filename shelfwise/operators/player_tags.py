@@ -14,7 +14,7 @@ from shelfwise.session import ensure_checkpoint_dir
 
 #: Tag sets whose scores are summed in one pass over the games; more sets take more passes.
 SETS_AT_ONCE = 50_000
-#: Games that every other game is compared with in one pass; larger catalogs take more passes.
+#: Games of different tags that all others are compared with in one pass; larger catalogs take more passes.
 GAMES_AT_ONCE = 200_000
 #: Tags that are compared as columns of a matrix, the commonest first; rarer ones by their lists of games.
 COMMON_TAGS = 256
@@ -172,24 +172,35 @@ class TaggedGames:
 def similar_games(current: DataFrame, k: int = 10, games_at_once: int = GAMES_AT_ONCE) -> DataFrame:
     """The ``k`` other games whose tags are most like each game's, by Jaccard similarity.
 
-    All games are compared with ``games_at_once`` of them in each pass; what every
-    task receives is bounded by that, and the best of all passes are merged.  Ties
-    go to the smaller ``app_id``; games that share no tag are never listed.
+    Games with equal tags have the same neighbours, so every tag set is compared
+    once, under the smallest id of its games.  The ``k`` best games lie in the set
+    itself and its ``k`` best others, as each set that comes before another has a
+    game that does.  All sets are compared with ``games_at_once`` of them in each
+    pass, which bounds what a task receives.  Ties go to the smaller ``app_id``;
+    games that share no tag are never listed.
     """
     spark = current.sparkSession
     ensure_checkpoint_dir(spark)
-    games = game_tags(current).where(F.size("tags") > 0).select("app_id", "tags").checkpoint()
-    blocks = max(1, -(-games.count() // games_at_once))
-    found = None
+    games = game_tags(current).where(F.size("tags") > 0).select("app_id", F.array_sort("tags").alias("tags")).checkpoint()
+    first = Window.partitionBy("tags").orderBy("app_id")
+    members = games.withColumn("place", F.row_number().over(first)).where(F.col("place") <= k + 1)
+    sets = members.groupBy("tags").agg(F.min("app_id").alias("app_id"), F.array_sort(F.collect_list("app_id")).alias("members")).checkpoint()
+    blocks = max(1, -(-sets.count() // games_at_once))
+    found = sets.select("app_id", F.col("app_id").alias("similar_app_id"), F.lit(1.0).alias("similarity"))
     for block in range(blocks):
-        rows = games.where(F.pmod(F.xxhash64("app_id"), F.lit(blocks)) == block).toArrow().sort_by("app_id").combine_chunks()
+        rows = sets.where(F.pmod(F.xxhash64("app_id"), F.lit(blocks)) == block).select("app_id", "tags").toArrow().sort_by("app_id").combine_chunks()
         if rows.num_rows:
-            part = _nearest(games, TaggedGames(rows["app_id"].to_numpy(), rows["tags"].combine_chunks()), k)
-            found = part if found is None else found.union(part)
-    if found is None:
-        return games.select("app_id", F.lit(0).alias("rank"), F.col("app_id").alias("similar_app_id"), F.lit(0.0).alias("similarity"))
+            found = found.union(_nearest(sets.select("app_id", "tags"), TaggedGames(rows["app_id"].to_numpy(), rows["tags"].combine_chunks()), k))
+    # One game more than wanted, since a game may find itself among them.
+    near = found.join(sets.select(F.col("app_id").alias("similar_app_id"), "members"), "similar_app_id")
+    near = near.select("app_id", F.explode("members").alias("similar_app_id"), "similarity")
     order = Window.partitionBy("app_id").orderBy(F.desc("similarity"), "similar_app_id")
-    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("app_id", "rank", "similar_app_id", "similarity")
+    best = near.withColumn("place", F.row_number().over(order)).where(F.col("place") <= k + 1)
+    lists = best.groupBy("app_id").agg(F.array_sort(F.collect_list(F.struct("place", "similar_app_id", "similarity"))).alias("best"))
+    lists = sets.select("app_id", "tags").join(lists, "app_id").select("tags", "best")
+    others = F.slice(F.filter("best", lambda other: other["similar_app_id"] != F.col("app_id")), 1, k)
+    ranked = games.join(lists, "tags").select("app_id", F.posexplode(others).alias("place", "other"))
+    return ranked.select("app_id", (F.col("place") + 1).alias("rank"), "other.similar_app_id", "other.similarity")
 
 
 def _nearest(games: DataFrame, others: TaggedGames, k: int) -> DataFrame:

@@ -53,3 +53,20 @@ def test_similar_games_equal_comparing_all(spark, monkeypatch, common, at_once):
         expected |= {(a, rank, b, -ratio) for rank, (ratio, b) in enumerate(others[:10], 1)}
     assert {tuple(r) for r in similar_games(current, games_at_once=at_once).collect()} == expected
     assert similar_games(current.limit(0)).count() == 0 and frequent_tag_sets(current.limit(0)).count() == 0
+
+
+def test_games_of_equal_tags_are_compared_once(spark, monkeypatch):
+    compared = []
+
+    class Counted(player_tags.TaggedGames):
+        def __init__(self, ids, tags):
+            compared.extend(ids)
+            super().__init__(ids, tags)
+
+    monkeypatch.setattr(player_tags, "TaggedGames", Counted)
+    texts = ["a;b", "b;a;b", "a;b;c", "c; b", "d"]
+    rows = [(k, texts[k % 5], 1.0) for k in range(200)]
+    found = similar_games(spark.createDataFrame(rows, "app_id long, user_tags string, success_metric double").repartition(4)).collect()
+    assert sorted(compared) == [0, 2, 3, 4]
+    assert [r.similar_app_id for r in sorted(found) if r.app_id == 1] == [0, 5, 6, 10, 11, 15, 16, 20, 21, 25]
+    assert len(found) == 2000 and {r.similarity for r in found} == {1.0}
