@@ -1,19 +1,21 @@
 """Player tags in combination: sets that many games share, and games with similar tags."""
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.tags import distinct_trimmed_tags
 from shelfwise.session import ensure_checkpoint_dir
 
-#: Tag sets whose scores are summed in one pass over the games; more sets take more passes.
+#: Tag sets whose games are counted in one pass over the games; more sets take more passes.
 SETS_AT_ONCE = 50_000
+#: Games, those with a known score, and the sum of their scores.
+SUMS = ("games", "scores", "total")
 #: Games of different tags that all others are compared with in one pass; larger catalogs take more passes.
 GAMES_AT_ONCE = 200_000
 #: Tags that are compared as columns of a matrix, the commonest first; rarer ones by their lists of games.
@@ -33,43 +35,61 @@ def game_tags(current: DataFrame) -> DataFrame:
 def frequent_tag_sets(current: DataFrame, least_share: float = 0.02, sets_at_once: int = SETS_AT_ONCE) -> DataFrame:
     """Every set of tags that at least ``least_share`` of all games have, of any size, with those games' mean score.
 
-    Frequent-pattern trees find the sets and count their games.  A pass over the
-    games then sums the scores of ``sets_at_once`` sets at a time.
+    Sets grow by one tag at a time, as all parts of a frequent set are frequent.
+    Games with equal tags are added up first.  A pass over these sums then counts
+    the games and scores of ``sets_at_once`` possible sets.
     """
     ensure_checkpoint_dir(current.sparkSession)
-    games = game_tags(current).checkpoint()
-    total = games.count()
-    # A hair below the share, then an exact comparison of counts: the share times the total may round up.
-    sets = FPGrowth(itemsCol="tags", minSupport=least_share * (1 - 1e-9)).fit(games).freqItemsets
-    sets = sets.where(F.col("freq") >= least_share * total * (1 - 1e-12)).select(F.array_sort("items").alias("items"), "freq").checkpoint()
-    blocks = max(1, -(-sets.count() // sets_at_once))
-    sums = None
-    for block in range(blocks):
-        # Sets that begin alike stay together, so each needs only one tag more than the one before.
-        rows = sets.where(F.pmod(F.xxhash64(F.col("items")[0]), F.lit(blocks)) == block).select("items").toArrow()
-        part = _score_sums(games, sorted(rows["items"].to_pylist()))
-        sums = part if sums is None else sums.union(part)
-    totals = sums.groupBy("tags").agg((F.sum("total") / F.nullif(F.sum("scores"), F.lit(0))).alias("avg_success"))
-    named = sets.select(F.array_join("items", ";").alias("tags"), F.size("items").alias("tag_count"), F.col("freq").alias("game_count"))
-    return named.join(totals, "tags", "left").select("tags", "tag_count", "game_count", "avg_success")
-
-
-def _score_sums(games: DataFrame, sets: list[list[str]]) -> DataFrame:
-    """``tags``, ``total`` and ``scores``: sum and number of known scores of the games with each set, by task."""
+    games = game_tags(current).groupBy(F.array_sort("tags").alias("tags")).agg(
+        F.count(F.lit(1)).alias("games"), F.count("success_metric").alias("scores"), F.coalesce(F.sum("success_metric"), F.lit(0.0)).alias("total")
+    ).checkpoint()
+    # A hair below, since the share times the number of games may round up.
+    least = least_share * (games.agg(F.sum("games")).first()[0] or 0) * (1 - 1e-12)
+    sums = [F.sum(c).alias(c) for c in SUMS]
+    sets = games.select(F.explode("tags").alias("tag"), *SUMS).groupBy(F.array("tag").alias("tags")).agg(*sums).where(F.col("games") >= least).checkpoint()
+    found = sets
+    while not sets.isEmpty():
+        larger = _larger_sets(sets).checkpoint()
+        blocks = -(-larger.count() // sets_at_once)
+        if not blocks:
+            break
+        parts = []
+        for block in range(blocks):
+            # Sets that begin alike stay together, so each needs only one tag more than the one before.
+            rows = larger.where(F.pmod(F.xxhash64(F.col("tags")[0]), F.lit(blocks)) == block).toArrow()
+            parts.append(_sums_by_set(games, sorted(rows["tags"].to_pylist())))
+        sets = reduce(DataFrame.union, parts).groupBy("tags").agg(*sums).where(F.col("games") >= least).checkpoint()
+        found = found.union(sets)
+    return found.select(
+        F.array_join("tags", ";").alias("tags"), F.size("tags").alias("tag_count"), F.col("games").alias("game_count"), (F.col("total") / F.nullif("scores", F.lit(0))).alias("avg_success")
+    )
+
+
+def _larger_sets(sets: DataFrame) -> DataFrame:
+    """The sets of one tag more (``tags``, sorted) whose every part of the size before is among ``sets``."""
+    ends = sets.select(F.slice("tags", F.lit(1), F.size("tags") - 1).alias("start"), F.element_at("tags", -1).alias("last"))
+    pairs = ends.join(ends.withColumnRenamed("last", "next"), "start").where("last < next")
+    larger = pairs.select(F.concat("start", F.array("last", "next")).alias("tags"))
+    parts = larger.select("tags", F.explode(F.transform("tags", lambda tag: F.array_remove("tags", tag))).alias("part"))
+    known = parts.join(sets.select(F.col("tags").alias("part")), "part", "left_semi")
+    return known.groupBy("tags").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") == F.size("tags")).select("tags")
+
+
+def _sums_by_set(games: DataFrame, sets: list[list[str]]) -> DataFrame:
+    """``tags`` and the ``SUMS`` of the games with each of ``sets``, by task."""
     vocabulary = sorted({tag for items in sets for tag in items})
     places = {tag: k for k, tag in enumerate(vocabulary)}
-    coded, names, tags = [[places[t] for t in items] for items in sets], [";".join(items) for items in sets], pa.array(vocabulary, pa.string())
+    coded, tags = [[places[t] for t in items] for items in sets], pa.array(vocabulary, pa.string())
 
     def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((len(coded), 2))
+        sums = np.zeros((len(coded), len(SUMS)))
         for batch in batches:
-            known = batch.filter(pc.is_valid(batch.column("success_metric")))
-            lists = known.column("tags")
+            lists = batch.column("tags")
             held = pc.index_in(lists.flatten(), tags).fill_null(len(vocabulary)).to_numpy(zero_copy_only=False)
-            own = np.repeat(np.arange(known.num_rows), pc.list_value_length(lists).to_numpy(zero_copy_only=False))
-            has = np.zeros((len(vocabulary) + 1, known.num_rows), bool)
+            own = np.repeat(np.arange(batch.num_rows), pc.list_value_length(lists).to_numpy(zero_copy_only=False))
+            has = np.zeros((len(vocabulary) + 1, batch.num_rows), bool)
             has[held, own] = True
-            scores = known.column("success_metric").to_numpy(zero_copy_only=False)
+            values = np.stack([batch.column(c).to_numpy(zero_copy_only=False).astype(float) for c in SUMS])
             having: list[np.ndarray] = []
             last: list[int] = []
             for k, items in enumerate(coded):
@@ -77,11 +97,12 @@ def _score_sums(games: DataFrame, sets: list[list[str]]) -> DataFrame:
                 del having[same:]
                 for tag in items[same:]:
                     having.append(having[-1] & has[tag] if having else has[tag])
-                sums[k] += scores @ having[-1], np.count_nonzero(having[-1])
+                sums[k] += values @ having[-1]
                 last = items
-        yield pa.record_batch({"tags": pa.array(names, pa.string()), "total": pa.array(sums[:, 0]), "scores": pa.array(sums[:, 1].astype(np.int64))})
+        counts = {c: pa.array(sums[:, k].astype(np.int64)) for k, c in enumerate(SUMS[:2])}
+        yield pa.record_batch({"tags": pa.array(sets, pa.list_(pa.string())), **counts, "total": pa.array(sums[:, 2])})
 
-    return games.select("tags", "success_metric").mapInArrow(summed, "tags string, total double, scores long")
+    return games.mapInArrow(summed, "tags array<string>, games long, scores long, total double")
 
 
 # ------------------------------------------------------------ similar games

@@ -70,3 +70,13 @@ def test_games_of_equal_tags_are_compared_once(spark, monkeypatch):
     assert sorted(compared) == [0, 2, 3, 4]
     assert [r.similar_app_id for r in sorted(found) if r.app_id == 1] == [0, 5, 6, 10, 11, 15, 16, 20, 21, 25]
     assert len(found) == 2000 and {r.similarity for r in found} == {1.0}
+
+
+def test_games_of_equal_tags_are_counted_together(spark, monkeypatch):
+    rows_read, counted = [], player_tags._sums_by_set
+    monkeypatch.setattr(player_tags, "_sums_by_set", lambda games, sets: rows_read.append(games.count()) or counted(games, sets))
+    texts = ["a;b", "b;a;b", "a;b;c", None]
+    current = spark.createDataFrame([(k, texts[k % 4], 1.0 + k % 4) for k in range(200)], "app_id long, user_tags string, success_metric double")
+    found = {tuple(r) for r in frequent_tag_sets(current.repartition(4)).collect()}
+    assert found == {("a", 1, 150, 2.0), ("b", 1, 150, 2.0), ("a;b", 2, 150, 2.0), ("c", 1, 50, 3.0), ("a;c", 2, 50, 3.0), ("b;c", 2, 50, 3.0), ("a;b;c", 3, 50, 3.0)}
+    assert set(rows_read) == {3}
