@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise.llm.common import hashed_words, sliced, stored
@@ -14,6 +14,7 @@ from shelfwise.llm.common import hashed_words, sliced, stored
 MARGINS = ("source", "lang", "topic")
 HASHED_WORDS = 512
 MOST_BROADCAST = 100_000
+PROFILED = ["doc_id", "source", "lang", "tokens", "profile"]
 
 
 def _profiles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -25,41 +26,88 @@ def _profiles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return sizes, counts / np.maximum(np.linalg.norm(counts, axis=1, keepdims=True), 1e-9)
 
 
-def fit_topics(documents: DataFrame, topics: int, sample: int) -> np.ndarray:
-    """Centres of ``topics`` groups of texts with like words, from ``sample`` documents drawn by a hash of the id."""
-    drawn = F.xxhash64("doc_id")
-    # Every task sends its first rows to the driver, so leave few more than the sample before sorting.
-    below = min(2 * sample / max(documents.count(), 1), 1.0)
-    few = documents.select("doc_id", "text").where(drawn <= min(int(below * 2**64) - 2**63, 2**63 - 1))
-    rows = few.orderBy(drawn, "doc_id").limit(sample).select("text").collect()
-    profiles = _profiles(pa.array([r[0] for r in rows], pa.string()))[1]
-    centres = [profiles[0] if len(profiles) else np.zeros(HASHED_WORDS)]
-    while len(centres) < min(topics, len(profiles)):  # each next centre is the text least like those so far
-        centres.append(profiles[np.argmin((profiles @ np.array(centres).T).max(axis=1))])
-    centres = np.array(centres)
-    for _ in range(15):
-        own = np.argmax(profiles @ centres.T, axis=1) if len(profiles) else np.zeros(0, int)
-        sums = np.array([profiles[own == k].sum(axis=0) if (own == k).any() else c for k, c in enumerate(centres)])
-        centres = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9)
+def profiled(documents: DataFrame) -> DataFrame:
+    """``doc_id``, ``source``, ``lang``, ``tokens`` (words) and ``profile`` (half-precision numbers) of every document."""
+
+    def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches):
+            sizes, profiles = _profiles(batch.column("text"))
+            own = [batch.column(c) for c in ("doc_id", "source", "lang")]
+            yield pa.record_batch([*own, pa.array(sizes), pa.array([p.tobytes() for p in profiles.astype(np.float16)], pa.binary())], PROFILED)
+
+    rows = documents.select("doc_id", *(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("source", "lang")), "text")
+    return rows.mapInArrow(profile, "doc_id long, source string, lang string, tokens long, profile binary")
+
+
+def _matrix(profiles: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(profiles.to_pylist()), np.float16).reshape(-1, HASHED_WORDS).astype(np.float64)
+
+
+def _draw(profiles: DataFrame, centres: np.ndarray) -> np.ndarray | None:
+    """The profile of a document drawn from all, the likelier the less it is like any of ``centres``."""
+
+    def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = _matrix(batch.column("profile"))
+            unlike = 1 - (values @ centres.T).max(axis=1, initial=0)
+            chance = (batch.column("drawn").to_numpy() / 2.0**64 + 0.5).clip(1e-18, 1 - 1e-15)
+            # The largest of these falls on each document in proportion to how unlike it is.
+            key = np.where(unlike > 0.01, np.log(chance) / np.maximum(unlike, 0.01), -np.inf)
+            if len(key) and np.isfinite(key.max()):
+                yield pa.record_batch({"key": pa.array([key.max()]), "profile": batch.column("profile").slice(int(key.argmax()), 1)})
+
+    rows = profiles.where("tokens > 0").select(F.xxhash64("doc_id").alias("drawn"), "profile").mapInArrow(best, "key double, profile binary")
+    found = rows.agg(F.max(F.struct("key", "profile"))["profile"]).toArrow().column(0).combine_chunks()
+    return _matrix(found)[0] if found.null_count == 0 else None
+
+
+def fit_topics(profiles: DataFrame, topics: int, most_rounds: int = 15) -> np.ndarray:
+    """Centres of ``topics`` groups of texts with like words, fitted on all documents.
+
+    Every round moves each centre to the mean of the documents nearest to it.
+    """
+    centres = np.zeros((0, HASHED_WORDS))
+    while len(centres) < topics and (drawn := _draw(profiles, centres)) is not None:
+        centres = np.vstack([centres, drawn])
+    if not len(centres):
+        return np.zeros((1, HASHED_WORDS))
+    for _ in range(most_rounds):
+        moved = _group_sums(profiles, centres)
+        filled = moved.any(axis=1, keepdims=True)
+        moved = np.where(filled, moved / np.maximum(np.linalg.norm(moved, axis=1, keepdims=True), 1e-9), centres)
+        settled = np.abs(moved - centres).max() < 0.001
+        centres = moved
+        if settled:
+            break
     return centres
 
 
-def measured(documents: DataFrame, centres: np.ndarray) -> DataFrame:
-    """``doc_id``, ``source``, ``lang``, ``topic`` (number of the nearest centre) and ``tokens`` (words) of every document."""
+def _group_sums(profiles: DataFrame, centres: np.ndarray) -> np.ndarray:
+    """The sum of the profiles nearest to each centre."""
+
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Sums of half-precision numbers are exact here, so their order does not matter.
+        total = np.zeros(centres.shape)
+        for batch in batches:
+            values = _matrix(batch.column("profile"))
+            total += (np.argmax(values @ centres.T, axis=1) == np.arange(len(centres))[:, None]).astype(float) @ values
+        yield pa.record_batch({"cell": pa.array(np.arange(total.size)), "value": pa.array(total.ravel())})
+
+    table = profiles.select("profile").mapInArrow(sums, "cell long, value double").groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
+    result = np.zeros(centres.size)
+    result[table["cell"].to_numpy()] = table["value"].to_numpy()
+    return result.reshape(centres.shape)
+
+
+def measured(profiles: DataFrame, centres: np.ndarray) -> DataFrame:
+    """``doc_id``, ``source``, ``lang``, ``topic`` (number of the nearest centre) and ``tokens`` of every document."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches):
-            sizes, profiles = _profiles(batch.column("text"))
-            yield pa.record_batch(
-                {
-                    **{c: batch.column(c) for c in ("doc_id", "source", "lang")},
-                    "topic": pa.array(np.argmax(profiles @ centres.T, axis=1).astype(str), pa.string()),
-                    "tokens": pa.array(sizes),
-                }
-            )
+        for batch in batches:
+            topic = np.argmax(_matrix(batch.column("profile")) @ centres.T, axis=1).astype(str)
+            yield pa.record_batch({**{c: batch.column(c) for c in ("doc_id", "source", "lang")}, "topic": pa.array(topic, pa.string()), "tokens": batch.column("tokens")})
 
-    rows = documents.select("doc_id", *(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("source", "lang")), "text")
-    return rows.mapInArrow(measure, "doc_id long, source string, lang string, topic string, tokens long")
+    return profiles.mapInArrow(measure, "doc_id long, source string, lang string, topic string, tokens long")
 
 
 def tempered_targets(cells: DataFrame, margin: str, temper: float) -> DataFrame:
@@ -76,11 +124,14 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], total: float, toleranc
     gives all of them.  Stops when a round moves less than ``tolerance`` of the total.
     """
     weighted = cells.withColumn("weight", F.col("tokens") * total / F.greatest(F.lit(1.0), F.lit(cells.agg(F.sum("tokens")).first()[0] or 0)))
+    for margin, shares in targets.items():
+        weighted = weighted.join(shares.select(margin, F.col("share").alias(f"{margin}_share")), margin, "left")
     for _ in range(most_rounds):
         after = weighted.withColumn("before", F.col("weight"))
-        for margin, shares in targets.items():
-            factors = after.groupBy(margin).agg(F.sum("weight").alias("held")).join(shares, margin).select(margin, (F.col("share") * total / F.col("held")).alias("factor"))
-            after = after.join(factors, margin, "left").withColumn("weight", F.least("tokens", F.col("weight") * F.coalesce("factor", F.lit(0.0)))).drop("factor")
+        for margin in targets:
+            held = F.nullif(F.sum("weight").over(Window.partitionBy(margin)), F.lit(0.0))
+            factor = F.coalesce(F.col(f"{margin}_share") * total / held, F.lit(0.0))
+            after = after.withColumn("weight", F.least("tokens", F.col("weight") * factor))
         after = stored(after, "weights")
         moved = after.agg(F.sum(F.abs(F.col("weight") - F.col("before")))).first()[0] or 0
         weighted = after.drop("before")
@@ -90,7 +141,7 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], total: float, toleranc
 
 
 def mix_documents(
-    documents: DataFrame, targets: dict[str, DataFrame] | None = None, kept_share: float = 0.7, temper: float = 0.7, topics: int = 8, sample: int = 2000, seed: int = 3
+    documents: DataFrame, targets: dict[str, DataFrame] | None = None, kept_share: float = 0.7, temper: float = 0.7, topics: int = 8, seed: int = 3
 ) -> DataFrame:
     """Sample documents so that token shares by source, language and topic meet their targets.
 
@@ -99,14 +150,15 @@ def mix_documents(
     weight is of its tokens, drawn by a hash of ``doc_id``.  ``targets`` maps a
     margin to a table of its values and their ``share``; margins without one
     get tempered shares.  ``kept_share`` of all tokens are kept in total.  Topics
-    are fitted on ``sample`` documents and given to all.
+    are fitted on all documents.
 
     Returns the documents kept: ``doc_id``, the three margins, ``tokens`` and
     ``probability``.  Null sources and languages are a value of their own (the
     empty text); documents without words are kept like an average one;
     repeated rows of one id stay or go together; other columns are ignored.
     """
-    rows = stored(measured(documents, fit_topics(documents, topics, sample)), "measured")
+    profiles = stored(profiled(documents), "profiles")
+    rows = stored(measured(profiles, fit_topics(profiles, topics)), "measured")
     cells = stored(rows.where("tokens > 0").groupBy(*MARGINS).agg(F.sum("tokens").cast("double").alias("tokens")), "cells")
     shares = {m: (targets or {}).get(m) or stored(tempered_targets(cells, m, temper), "targets") for m in MARGINS}
     total = kept_share * (cells.agg(F.sum("tokens")).first()[0] or 0)

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from shelfwise.llm import chat, fingerprints, licenses, line_dedup, main_text, page_templates, toxicity
+from shelfwise.llm import chat, fingerprints, licenses, line_dedup, main_text, mixing, page_templates, toxicity
 from shelfwise.llm.embedding_links import link_embeddings, recall
 from shelfwise.llm.jaccard_join import near_duplicates, prefix_length
 from shelfwise.llm.line_dedup import dedupe_lines
@@ -170,6 +170,16 @@ def test_mix_moves_shares_towards_targets(spark, nothing):
     assert mix_documents(nothing).count() == 0
 
 
+def test_topics_are_fitted_on_all_documents(spark):
+    rng = random.Random(5)
+    texts = [" ".join(words(rng, 12)) for _ in range(2400)]
+    frame = spark.createDataFrame([(i, t, "en", "a") for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string")
+    total = mixing._profiles(pa.array(texts))[1].sum(axis=0)
+    profiles = mixing.profiled(frame).cache()
+    assert np.allclose(mixing.fit_topics(profiles, 1)[0], total / np.linalg.norm(total), atol=1e-4)
+    assert len({tuple(c) for c in mixing.fit_topics(profiles, 3)}) == 3
+
+
 def test_embedding_links_equal_brute_force(spark):
     random_values = np.random.default_rng(4)
     base = random_values.normal(size=(700, 16))
