@@ -90,3 +90,11 @@ def test_scored_listings_and_samples(spark):
         rows = [r for r in samples if r.model == name]
         assert [r.app_id for r in rows] == sorted(r.app_id for r in rows)
         assert all(r.prediction == (1 if r.probability_free > 0.5 else 0) for r in rows)
+
+
+def test_models_keep_only_the_columns_they_read(spark, small_dir):
+    features = featured(spark, small_dir)
+    train, test, _, _ = clf.train_and_test(features)
+    assert set(train.columns) == set(test.columns) == {*clf.MODEL_COLUMNS, "genre_index", "features"}
+    flags = clf.flag_features(features).columns
+    assert {"is_free", "is_test", "features"} < set(flags) and not {"name", "user_tags", "publisher"} & set(flags)
