@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from shelfwise import schemas
 from shelfwise.operators.cleaning import (
     clean_from_triage,
+    count_copies,
     normalize_key,
     quarantine_from_triage,
     triage_counted,
@@ -103,11 +104,7 @@ class CatalogStream:
         fingerprint = F.sha2(F.to_json(F.struct(*exact), {"ignoreNullFields": "false"}), 256)
         day = F.date_from_unix_date(F.floor(micros / 86_400_000_000).cast("int"))
         month_key = F.coalesce(F.date_format(day, "yyyy-MM"), F.lit("none"))
-        counted = (
-            raw.groupBy(*cols)
-            .agg(F.count(F.lit(1)).alias("_copies"))
-            .withColumns({"fingerprint": fingerprint, "capture_month": month_key})
-        )
+        counted = count_copies(raw).withColumns({"fingerprint": fingerprint, "capture_month": month_key})
         seen = earlier_batches(spark, self.seen_path, batch_id, SEEN_SCHEMA)
         if seen is not None:
             # A handful of months; named in the filter, only their folders are read.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfwise import schemas
 from shelfwise.operators import features as feat
-from shelfwise.operators.cleaning import clean_listings, normalize_key, quarantine_listings
+from shelfwise.operators.cleaning import clean_listings, count_copies, normalize_key, quarantine_listings
 from shelfwise.operators.current import current_catalog, merge_captures
 
 T0 = datetime.datetime(2025, 1, 1, 0, 0, 0)
@@ -142,3 +142,11 @@ def test_quarantine_expands_many_copies_in_chunks(spark):
     q = quarantine_from_triage(triage_listings(raw_rows(spark, rows)), copies_per_chunk=4)
     counts = {r.app_id: r["count"] for r in q.groupBy("app_id").count().collect()}
     assert counts == {5: 24, 6: 2}
+
+
+@pytest.mark.parametrize("group", [clean_listings, count_copies])
+def test_whole_rows_are_grouped_after_they_are_dealt_out(spark, group):
+    plan = group(normalize_key(raw_rows(spark, [{"appid": 1, "name": "a"}])))._jdf.queryExecution().sparkPlan().toString()
+    # The plan lists the last step first: no grouping may stand below the dealing out.
+    assert "HashAggregate" in plan and "REPARTITION_BY_COL" in plan
+    assert plan.rindex("HashAggregate") < plan.index("REPARTITION_BY_COL")
