@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from shelfwise.models import classifiers as clf
-from shelfwise.models.evaluation import binary_rule_metrics
+from shelfwise.models.evaluation import binary_rule_metrics, classifier_metrics
 from shelfwise.models.weights import fit_linear, normalised_weights
 from shelfwise.plans import models as plans
 from shelfwise.plans.tables import featured
@@ -98,3 +98,22 @@ def test_models_keep_only_the_columns_they_read(spark, small_dir):
     assert set(train.columns) == set(test.columns) == {*clf.MODEL_COLUMNS, "genre_index", "features"}
     flags = clf.flag_features(features).columns
     assert {"is_free", "is_test", "features"} < set(flags) and not {"name", "user_tags", "publisher"} & set(flags)
+
+
+def test_rows_are_cleaned_and_scored_once(spark, small_dir):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def counted(value):
+        computed.add(1)
+        return value
+
+    features = featured(spark, small_dir).localCheckpoint()
+    train, test, _, _ = clf.train_and_test(features.withColumn("average_playtime", counted("average_playtime")))
+    assert train.count() + test.count() == features.where("genres IS NOT NULL").count()
+    assert computed.value == features.count()
+    scores = spark.createDataFrame([(k % 2, float(k % 2), k / 8) for k in range(8)], "is_free int, prediction double, p double")
+    before = computed.value
+    metrics = classifier_metrics(scores.withColumn("p", counted("p")), score="p")
+    assert metrics["test_rows"] == 8 and metrics["accuracy"] == 1.0
+    assert computed.value - before == 8
