@@ -1,5 +1,7 @@
 """Whole-chain run, exploratory report set and file round trips."""
 
+import os
+
 import pytest
 from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import functions as F
@@ -40,6 +42,12 @@ def test_feature_documents_round_trip(spark, small_dir):
     assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in featured(spark, small_dir).collect())
 
 
+def test_feature_documents_are_compressed(spark, small_dir):
+    documents = runs.export_feature_documents(spark, small_dir)
+    text = documents.agg(F.sum(F.length(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})))).first()[0]
+    assert sum(os.path.getsize(name.removeprefix("file://")) for name in documents.inputFiles()) < text / 2
+
+
 def test_csv_keeps_nulls_and_odd_texts_apart(spark, tmp_path):
     rows = [(k, t, Vectors.dense(1.0)) for k, t in enumerate([None, "", "\\N", "\\", "\\\\N", 'a "quoted", text', " x ", "one\ntwo\r\nthree", "N"])]
     table = spark.createDataFrame(rows, StructType([StructField("k", LongType()), StructField("t", StringType()), StructField("v", VectorUDT())]))
