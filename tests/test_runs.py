@@ -48,6 +48,13 @@ def test_feature_documents_are_compressed(spark, small_dir):
     assert sum(os.path.getsize(name.removeprefix("file://")) for name in documents.inputFiles()) < text / 2
 
 
+def test_unified_table_is_compressed(spark, small_dir, tmp_path):
+    runs.unified_analysis_run(spark, small_dir, str(tmp_path / "run"))
+    files = list((tmp_path / "run" / "unified").glob("part-*"))
+    text = unified(spark, small_dir).agg(F.sum(F.length(F.to_csv(F.struct("*"))))).first()[0]
+    assert files and sum(f.stat().st_size for f in files) < text / 2
+
+
 def test_csv_keeps_nulls_and_odd_texts_apart(spark, tmp_path):
     rows = [(k, t, Vectors.dense(1.0)) for k, t in enumerate([None, "", "\\N", "\\", "\\\\N", 'a "quoted", text', " x ", "one\ntwo\r\nthree", "N"])]
     table = spark.createDataFrame(rows, StructType([StructField("k", LongType()), StructField("t", StringType()), StructField("v", VectorUDT())]))
