@@ -100,6 +100,13 @@ def test_models_keep_only_the_columns_they_read(spark, small_dir):
     assert {"is_free", "is_test", "features"} < set(flags) and not {"name", "user_tags", "publisher"} & set(flags)
 
 
+def test_memory_is_left_to_the_learners(spark, small_dir):
+    train, test, _, _ = clf.train_and_test(featured(spark, small_dir))
+    for side in (train, test):
+        assert side.storageLevel.useDisk and not side.storageLevel.useMemory
+        side.unpersist()
+
+
 def test_rows_are_cleaned_and_scored_once(spark, small_dir):
     computed = spark.sparkContext.accumulator(0)
 
