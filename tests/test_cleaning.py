@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfwise import schemas
 from shelfwise.operators import features as feat
-from shelfwise.operators.cleaning import clean_listings, count_copies, normalize_key, quarantine_listings
+from shelfwise.operators.cleaning import clean_listings, count_copies, distinct_rows, normalize_key, quarantine_listings
 from shelfwise.operators.current import current_catalog, merge_captures
 
 T0 = datetime.datetime(2025, 1, 1, 0, 0, 0)
@@ -39,6 +39,24 @@ def test_dedupe_before_trim_and_drop_rules(spark):
     assert len(clean) + q.count() == df.count()
 
 
+def test_distinct_rows_compare_every_column(spark):
+    game = {"appid": 1, "name": "a", "scraped_at": T0}
+    df = raw_rows(spark, [
+        game, game,
+        game | {"developer": "x"},
+        game | {"publisher": "x"},
+        game | {"developer": "-"},
+        game | {"developer": ""},
+        game | {"developer": "x1:y"}, game | {"developer": "x", "publisher": "y"},
+        game | {"scraped_at": T0 + datetime.timedelta(microseconds=1)},
+        {}, {},
+    ])
+    rows = distinct_rows(df, ["appid", "name"])
+    assert rows.columns == ["appid", "name"]
+    assert rows.count() == df.distinct().count() == 9
+    assert clean_listings(df, columns=["app_id", "name"]).count() == clean_listings(df).count() == 8
+
+
 def test_key_alias_errors(spark):
     df = spark.createDataFrame([(1, 2)], "appid long, steam_appid long")
     with pytest.raises(ValueError):

@@ -6,7 +6,7 @@ from shelfwise.models import classifiers as clf
 from shelfwise.models.evaluation import binary_rule_metrics, classifier_metrics
 from shelfwise.models.weights import fit_linear, normalised_weights
 from shelfwise.plans import models as plans
-from shelfwise.plans.tables import featured
+from shelfwise.plans.tables import featured, model_inputs
 
 
 def test_split_is_keyed(spark, small_dir):
@@ -100,6 +100,23 @@ def test_models_keep_only_the_columns_they_read(spark, small_dir):
     assert {"is_free", "is_test", "features"} < set(flags) and not {"name", "user_tags", "publisher"} & set(flags)
 
 
+def test_model_inputs_are_the_featured_rows(spark, small_dir, odd_dir):
+    for tables in (small_dir, odd_dir):
+        rows = model_inputs(spark, tables)
+        expected = featured(spark, tables).select(*rows.columns)
+        assert rows.count() == expected.count() > 0
+        assert rows.exceptAll(expected).count() == 0
+
+
+def test_models_shuffle_only_the_columns_they_read(spark, small_dir):
+    node = model_inputs(spark, small_dir)._jdf.queryExecution().optimizedPlan()
+    while node.nodeName() != "RepartitionByExpression":
+        node = node.children().apply(0)
+    shuffled = {node.output().apply(i).name() for i in range(node.output().size())}
+    assert {"_digest", "genres", "price"} < shuffled
+    assert not {"categories", "user_tags", "publisher", "developer", "owners"} & shuffled
+
+
 def test_memory_is_left_to_the_learners(spark, small_dir):
     train, test, _, _ = clf.train_and_test(featured(spark, small_dir))
     for side in (train, test):
